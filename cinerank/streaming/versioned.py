@@ -1,0 +1,65 @@
+"""A table replaced whole, version by version, for upserts without MERGE.
+
+Version n lives in `root/v=<n>`; the pointer table `root/_current` names the
+committed version and the one before it.  Readers always read the committed
+version, so a writer that fails half-way leaves the table unchanged.  When
+versions follow micro-batch ids, a retried micro-batch merges into the version
+before its own and rewrites its own version: the result is the same as if it
+had run once.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinerank.sources.tables import path_exists
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def _pointer(self) -> str:
+        return f"{self.root}/_current"
+
+    def _version_path(self, version: int) -> str:
+        return f"{self.root}/v={version}"
+
+    def state(self) -> tuple[int, int] | None:
+        """(committed version, previous version) or None before the first commit."""
+        if not path_exists(self.spark, self._pointer):
+            return None
+        row = self.spark.read.schema("version long, previous long").json(self._pointer).first()
+        return (row["version"], row["previous"]) if row else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        if version is None:
+            st = self.state()
+            if st is None:
+                return None
+            version = st[0]
+        if version < 0:
+            return None
+        return self.spark.read.parquet(self._version_path(version))
+
+    def base_for(self, version: int) -> DataFrame | None:
+        """Table to merge into when writing `version`: the committed one, or
+        the one before it when `version` itself is already committed."""
+        st = self.state()
+        if st is None:
+            return None
+        committed, previous = st
+        return self.read(previous if committed >= version else committed)
+
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write `df` as `version` (default: next) and make it current."""
+        st = self.state()
+        if version is None:
+            version = 0 if st is None else st[0] + 1
+        previous = -1 if st is None else (st[1] if st[0] >= version else st[0])
+        df.write.mode("overwrite").parquet(self._version_path(version))
+        (self.spark.createDataFrame([(version, previous)], "version long, previous long")
+         .coalesce(1).write.mode("overwrite").json(self._pointer))
+        return self.spark.read.parquet(self._version_path(version))
