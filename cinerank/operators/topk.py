@@ -53,7 +53,8 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
         return _EMPTY
     uids = users["a"].to_numpy(np.int64)
     mids = movies["a"].to_numpy(np.int64)
-    ks = np.minimum(users["k"].to_numpy(np.int64), len(mids))
+    wanted = users["k"].to_numpy(np.int64)
+    ks = np.minimum(wanted, len(mids))
     U = _matrix(users["features"])
     Vt = _matrix(movies["features"]).T
     n_movies = len(mids)
@@ -98,7 +99,7 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
         keep = rank <= kc[rows]
         parts.append(pd.DataFrame({
             "user_id": uids[lo + rows[keep]], "movie_id": mids[cols[keep]], "score": sc[keep],
-            "rank": rank[keep].astype(np.int32), "k": kc[rows[keep]].astype(np.int32)}))
+            "rank": rank[keep].astype(np.int32), "k": wanted[lo + rows[keep]].astype(np.int32)}))
     return pd.concat(parts, ignore_index=True) if parts else _EMPTY
 
 
