@@ -23,6 +23,12 @@ def valid_rating(c: Column) -> Column:
     )
 
 
+def is_valid(user_id: Column, movie_id: Column, rating: Column) -> Column:
+    """A plain conjunction of range and null checks, so that Catalyst can push
+    it into the Parquet scan and skip row groups by their statistics."""
+    return valid_id(user_id) & valid_id(movie_id) & valid_rating(rating)
+
+
 def rejection_reason(user_id: Column, movie_id: Column, rating: Column) -> Column:
     """Name of the first rule a raw rating breaks, or null when it is valid."""
     return (

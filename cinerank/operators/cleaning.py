@@ -10,24 +10,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cinerank.functions.ratings import epoch_to_timestamp, rejection_reason
+from cinerank.functions.ratings import epoch_to_timestamp, is_valid, rejection_reason
 
 RAW_COLUMNS = ["user_id", "movie_id", "rating", "rated_epoch", "ingested_at"]
 
 
-def with_reason(raw: DataFrame) -> DataFrame:
-    """Raw rows plus `reason`: null for a valid row, else the failed rule."""
-    return raw.withColumn("reason", rejection_reason(F.col("user_id"), F.col("movie_id"), F.col("rating")))
+def _valid(raw: DataFrame):
+    return is_valid(raw["user_id"], raw["movie_id"], raw["rating"])
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Every invalid raw row (repeats included) with the first rule it breaks."""
-    return with_reason(raw).where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    reason = rejection_reason(F.col("user_id"), F.col("movie_id"), F.col("rating"))
+    return raw.where(~F.coalesce(_valid(raw), F.lit(False))).select(*RAW_COLUMNS, reason.alias("reason"))
 
 
 def valid_rows(raw: DataFrame) -> DataFrame:
     """Valid raw rows, repeats kept, in the raw column layout."""
-    return with_reason(raw).where(F.col("reason").isNull()).select(*RAW_COLUMNS)
+    return raw.where(_valid(raw)).select(*RAW_COLUMNS)
 
 
 def to_clean_layout(rows: DataFrame) -> DataFrame:

@@ -15,3 +15,16 @@ def test_job_matches_reference_sql(spark, sf001, name):
     got = rows_of_spark(df)
     want = rows_of_duck(duck(sf001), SQL[name])
     assert got == want, diff(got, want)
+
+
+# Jobs whose results do not depend on a trained model, checked on the small
+# tables with nulls, repeated rows and repeated keys.
+ODD = sorted(n for n in SQL if not n.startswith(("train", "als")))
+
+
+@pytest.mark.parametrize("name", ODD)
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, name):
+    d = f"{data_root}/odd"
+    got = rows_of_spark(getattr(jobs, name)(spark, d))
+    want = rows_of_duck(duck(d), SQL[name])
+    assert got == want, diff(got, want)
