@@ -38,15 +38,18 @@ PAGE_LIST_SIZE = 6
 class AlsConfig:
     """Settings of the explicit-feedback ALS fit.
 
-    Block counts are pinned because the learned factors depend on them.
+    The learned factors depend on the block counts.  By default they follow
+    the cluster (the larger of 10 and the default parallelism), which keeps
+    every core busy at scale and is stable for a given cluster; set them to
+    pin results across clusters.
     """
 
     rank: int = 10
     max_iter: int = 10
     reg_param: float = 0.01
     seed: int = SEED
-    num_user_blocks: int = 10
-    num_item_blocks: int = 10
+    num_user_blocks: int | None = None
+    num_item_blocks: int | None = None
     checkpoint_interval: int = 5
 
 

@@ -26,9 +26,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-USER_BLOCK = 4096
-MOVIE_BLOCK = 8192
-_CHUNK = 512
+# Vectors of one block take rank * 4 bytes each (650 KB per 16k block at rank
+# 10); the score matrix is built CHUNK users at a time (32 MB at 16k movies).
+USER_BLOCK = 16384
+MOVIE_BLOCK = 16384
+_CHUNK = 256
 
 _OUT = "user_id bigint, movie_id bigint, score float, rank int, k int"
 _EMPTY = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "movie_id": pd.Series([], dtype="int64"),

@@ -324,11 +324,12 @@ def search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert the newest successful response per search text into the cache."""
-    from cinerank.streaming.versioned import VersionedTable
+    from cinerank.streaming.jobs import lookup_cache_table
 
-    table = VersionedTable(spark, _out_dir(spark, tables_dir, "tables/lookup_cache"))
-    current = table.read()
-    return table.commit(enrich.merge_lookup_cache(current, _search_log(spark, tables_dir)))
+    table = lookup_cache_table(spark, _out_dir(spark, tables_dir, "tables/lookup_cache"))
+    table.append(enrich.successful_fetches(_search_log(spark, tables_dir)), table.next_batch_id())
+    table.compact()
+    return table.read()
 
 
 def parse_details(spark: SparkSession, tables_dir: str) -> DataFrame:

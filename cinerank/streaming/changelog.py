@@ -1,0 +1,78 @@
+"""A keyed table maintained by appending changes and reducing them on read.
+
+Each micro-batch writes only its own rows, to `root/delta/batch=<id>`; writing
+the same batch id again replaces that folder, so a retried micro-batch is
+applied once.  Reading unions the latest snapshot with the deltas of later
+batches and applies the table's reduce function (for example "newest row per
+key").  Every `compact_every` batches the reduced table is written as a new
+snapshot (a `VersionedTable` version named by the last batch it includes), so
+reads stay bounded by the table size plus a few deltas, while a micro-batch
+costs only its own size however large the table grows.
+
+Rows carry `_batch`, the id of the batch that wrote them (snapshot rows carry
+the snapshot's batch), so reduce functions can prefer later batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from cinerank.sources.tables import path_exists
+from cinerank.streaming.versioned import VersionedTable
+
+
+class ChangelogTable:
+    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
+                 compact_every: int = 10):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.reduce = reduce
+        self.compact_every = compact_every
+        self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
+
+    @property
+    def _deltas(self) -> str:
+        return f"{self.root}/delta"
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self._deltas}/batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact()
+
+    def next_batch_id(self) -> int:
+        if not path_exists(self.spark, self._deltas):
+            return 0
+        last = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
+        return 0 if last is None else last + 1
+
+    def _rows(self) -> DataFrame | None:
+        st = self.snapshots.state()
+        since = -1 if st is None else st[0]
+        parts = []
+        if st is not None:
+            parts.append(self.snapshots.read().withColumn("_batch", F.lit(since).cast("long")))
+        if path_exists(self.spark, self._deltas):
+            delta = self.spark.read.parquet(self._deltas).where(F.col("batch") > since)
+            parts.append(delta.withColumn("_batch", F.col("batch").cast("long")).drop("batch"))
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p, allowMissingColumns=True)
+        return rows
+
+    def read(self) -> DataFrame | None:
+        rows = self._rows()
+        return None if rows is None else self.reduce(rows)
+
+    def compact(self) -> None:
+        """Write the reduced table as a snapshot including every delta so far."""
+        if not path_exists(self.spark, self._deltas):
+            return
+        last = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
+        st = self.snapshots.state()
+        if last is None or (st is not None and st[0] >= last):
+            return
+        self.snapshots.commit(self.read(), version=int(last))

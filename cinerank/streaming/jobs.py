@@ -14,7 +14,24 @@ from cinerank.operators import cleaning, enrich
 from cinerank.plans import serving
 from cinerank.sources import schemas
 from cinerank.sources.model_store import FactorModel
-from cinerank.streaming.versioned import VersionedTable
+from cinerank.streaming.changelog import ChangelogTable
+
+
+def lookup_cache_table(spark: SparkSession, root: str) -> ChangelogTable:
+    return ChangelogTable(spark, root, lambda rows: enrich.newest_per_title(rows.drop("_batch")))
+
+
+def latest_votes_table(spark: SparkSession, root: str) -> ChangelogTable:
+    return ChangelogTable(spark, root, lambda rows: cleaning.latest_votes(rows.drop("_batch")))
+
+
+def _newest_count(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("_batch", "n_votes")).alias("v"))
+    return best.select("user_id", "movie_id", F.col("v.n_votes").alias("n_votes"))
+
+
+def seen_items_table(spark: SparkSession, root: str) -> ChangelogTable:
+    return ChangelogTable(spark, root, _newest_count)
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> DataFrame:
@@ -49,12 +66,12 @@ def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         max_files: int = 1) -> DataFrame:
-    """Merge each micro-batch of search responses into the lookup cache."""
-    table = VersionedTable(spark, out_dir)
+    """Upsert each micro-batch of successful search responses into the lookup
+    cache (newest response per search text wins)."""
+    table = lookup_cache_table(spark, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        table.commit(enrich.merge_lookup_cache(table.base_for(version), batch), version)
+        table.append(enrich.successful_fetches(batch), batch_id)
 
     _run(_stream(spark, source_dir, schemas.SEARCH_LOG, max_files).writeStream.foreachBatch(merge),
          checkpoint_dir)
@@ -63,13 +80,12 @@ def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 def latest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files: int = 1) -> DataFrame:
-    """Merge each micro-batch of valid votes into the latest-vote table."""
-    table = VersionedTable(spark, out_dir)
+    """Upsert each micro-batch of valid votes into the latest-vote table."""
+    table = latest_votes_table(spark, out_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
         rows = cleaning.to_clean_layout(cleaning.valid_rows(batch).where(F.col("rated_epoch").isNotNull()))
-        table.commit(cleaning.merge_latest_votes(table.base_for(version), rows), version)
+        table.append(rows, batch_id)
 
     _run(_stream(spark, source_dir, schemas.RAW_RATINGS, max_files).writeStream.foreachBatch(merge),
          checkpoint_dir)
@@ -81,21 +97,17 @@ def seen_items_stream(spark: SparkSession, source_dir: str, out_dir: str, checkp
     """Keep per-pair vote counts current.
 
     The running counts live in the streaming state store (checkpointed with
-    the query); each micro-batch's updated pairs replace their rows in the
-    seen table, which makes a retried micro-batch harmless.
+    the query); each micro-batch appends its updated pairs with their new
+    counts, and the newest count per pair wins on read, which makes a retried
+    micro-batch harmless.
     """
-    table = VersionedTable(spark, out_dir)
+    table = seen_items_table(spark, out_dir)
     counts = (_stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
               .where(F.col("movie_id").isNotNull())
               .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n_votes")))
 
     def merge(updates: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        base = table.base_for(version)
-        rows = updates.select("user_id", "movie_id", "n_votes")
-        if base is not None:
-            rows = base.join(rows.select("user_id", "movie_id"), ["user_id", "movie_id"], "left_anti").unionByName(rows)
-        table.commit(rows, version)
+        table.append(updates.select("user_id", "movie_id", "n_votes"), batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
     return table.read()

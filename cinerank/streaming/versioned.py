@@ -1,11 +1,9 @@
-"""A table replaced whole, version by version, for upserts without MERGE.
+"""A table replaced whole, version by version.
 
 Version n lives in `root/v=<n>`; the pointer table `root/_current` names the
 committed version and the one before it.  Readers always read the committed
-version, so a writer that fails half-way leaves the table unchanged.  When
-versions follow micro-batch ids, a retried micro-batch merges into the version
-before its own and rewrites its own version: the result is the same as if it
-had run once.
+version, so a writer that fails half-way leaves the table unchanged.  Used for
+the compacted snapshots of `ChangelogTable`.
 """
 
 from __future__ import annotations
@@ -44,15 +42,6 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self._version_path(version))
 
-    def base_for(self, version: int) -> DataFrame | None:
-        """Table to merge into when writing `version`: the committed one, or
-        the one before it when `version` itself is already committed."""
-        st = self.state()
-        if st is None:
-            return None
-        committed, previous = st
-        return self.read(previous if committed >= version else committed)
-
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write `df` as `version` (default: next) and make it current."""
         st = self.state()

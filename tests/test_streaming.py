@@ -83,13 +83,14 @@ def test_lookup_cache_stream_keeps_newest(spark, scratch):
 
 
 def test_batch_upsert_replaces_only_with_newer(spark, scratch):
-    from cinerank.streaming.versioned import VersionedTable
+    from cinerank.streaming.jobs import lookup_cache_table
 
-    table = VersionedTable(spark, f"{scratch}/cache")
-    table.commit(enrich.merge_lookup_cache(None, spark.createDataFrame(FETCHES_1, schemas.SEARCH_LOG)))
-    again = table.commit(enrich.merge_lookup_cache(table.read(), spark.createDataFrame(FETCHES_2, schemas.SEARCH_LOG)))
-    assert {r.query_title: r.search_id for r in again.collect()} == {"A": 1, "B": 5, "C": 6}
-    assert table.state() == (1, 0)
+    table = lookup_cache_table(spark, f"{scratch}/cache")
+    table.append(enrich.successful_fetches(spark.createDataFrame(FETCHES_1, schemas.SEARCH_LOG)), 0)
+    table.compact()
+    table.append(enrich.successful_fetches(spark.createDataFrame(FETCHES_2, schemas.SEARCH_LOG)), 1)
+    assert {r.query_title: r.search_id for r in table.read().collect()} == {"A": 1, "B": 5, "C": 6}
+    assert table.next_batch_id() == 2
 
 
 def test_request_stream_matches_batch(spark, scratch, sf001):
@@ -105,3 +106,16 @@ def test_request_stream_matches_batch(spark, scratch, sf001):
     want = serving.recommend_enriched(model, spark.createDataFrame(reqs, schemas.REQUESTS), catalog, details)
     assert sorted(got.select(*want.columns).collect()) == sorted(want.collect())
     assert got.where("request_id = 4").count() == 4
+
+
+def test_changelog_compaction_keeps_results(spark, scratch):
+    from cinerank.streaming.jobs import seen_items_table
+
+    table = seen_items_table(spark, f"{scratch}/seen")
+    table.compact_every = 2
+    schema = "user_id bigint, movie_id bigint, n_votes bigint"
+    for batch_id, rows in enumerate([[(1, 10, 1)], [(1, 10, 2), (2, 10, 1)], [(3, 3, 1)], [(1, 10, 5)]]):
+        table.append(spark.createDataFrame(rows, schema), batch_id)
+        table.append(spark.createDataFrame(rows, schema), batch_id)  # a retried micro-batch
+    assert table.snapshots.state()[0] == 2
+    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, 5), (2, 10, 1), (3, 3, 1)]
