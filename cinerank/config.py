@@ -3,7 +3,7 @@
 The training settings and list sizes mirror the behaviour the recommender was
 specified with: rank-10 explicit ALS, 10 iterations, regularisation 0.01 and
 seed 42; a 5% sample split 80/20; ten unseen movies per user in batch, six per
-request on the page.  Every operator takes these as parameters, so callers can
+served request.  Every operator takes these as parameters, so callers can
 override them.
 """
 
@@ -53,7 +53,7 @@ class AlsConfig:
     checkpoint_interval: int = 5
 
 
-# Display texts of the enrichment step (page language is Spanish).
+# Display texts of the enrichment step (display language is Spanish).
 # Placeholder poster, poster URL prefix, and the fallbacks for a missing vote
 # and for missing or null synopses.
 PLACEHOLDER_POSTER = "https://via.placeholder.com/500x750?text=Sin+Imagen"

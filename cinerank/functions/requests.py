@@ -27,5 +27,5 @@ def parse_user_id(text: Column) -> Column:
 
 
 def list_size(k: Column, default: int = config.PAGE_LIST_SIZE) -> Column:
-    """Requested list size; null means the page default."""
+    """Requested list size; null means the default list size."""
     return F.coalesce(k, F.lit(default)).cast("int")

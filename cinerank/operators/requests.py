@@ -1,4 +1,4 @@
-"""Validation of recommendation requests typed into the page."""
+"""Validation of recommendation requests as typed by users."""
 
 from __future__ import annotations
 

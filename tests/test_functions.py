@@ -52,7 +52,7 @@ def test_bucket_is_md5_prefix(spark):
 
 
 def page_details(body):
-    """The recommendation page's own reading of one response body."""
+    """A plain per-row Python reading of the display rules, as an independent check."""
     d = {"poster_url": config.PLACEHOLDER_POSTER, "vote_label": config.NO_VOTE, "synopsis": config.NO_SYNOPSIS}
     try:
         resp = json.loads(body)
