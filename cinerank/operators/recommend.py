@@ -27,19 +27,25 @@ def _movie_vectors(model: FactorModel) -> DataFrame:
     return model.item_factors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
 
 
+def _bounds(model: FactorModel) -> dict:
+    """Row counts of the factor tables (Parquet answers them from file
+    metadata): upper bounds for any user or movie subset, for block sizing."""
+    return {"max_users": model.user_factors.count(), "max_movies": model.item_factors.count()}
+
+
 def recommend_for_users(model: FactorModel, users: DataFrame, k: int = config.PAGE_LIST_SIZE) -> DataFrame:
     """Best k model movies per user, seen ones included.
 
     `users` holds distinct `user_id`s and optionally a per-user `k`; users
     without a vector get no rows.  Returns user_id, rank, movie_id, score.
     """
-    return top_k(_user_vectors(model, users), _movie_vectors(model), k)
+    return top_k(_user_vectors(model, users), _movie_vectors(model), k, **_bounds(model))
 
 
 def recommend_all_users(model: FactorModel, k: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
     """Best k model movies for every user of the model."""
     users = model.user_factors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-    return top_k(users, _movie_vectors(model), k)
+    return top_k(users, _movie_vectors(model), k, **_bounds(model))
 
 
 def nest(recs: DataFrame) -> DataFrame:
@@ -79,5 +85,5 @@ def recommend_unseen(model: FactorModel, users: DataFrame, seen: DataFrame, cata
                .join(user_vecs.select("user_id"), "user_id", "left_semi")
                .join(movies.select("movie_id"), "movie_id", "left_semi")
                .distinct())
-    recs = top_k(user_vecs, movies, n, exclude=exclude)
+    recs = top_k(user_vecs, movies, n, exclude=exclude, **_bounds(model))
     return with_titles(recs, catalog)

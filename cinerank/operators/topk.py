@@ -110,7 +110,8 @@ def _block_of(c, n: int):
 
 
 def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame | None = None,
-          user_block: int = USER_BLOCK, movie_block: int = MOVIE_BLOCK) -> DataFrame:
+          user_block: int = USER_BLOCK, movie_block: int = MOVIE_BLOCK,
+          max_users: int | None = None, max_movies: int | None = None) -> DataFrame:
     """Best `k` movies per user by dot product, excluding `exclude` pairs.
 
     users:   user_id, features[, k]   one row per user; a `k` column overrides `k`
@@ -118,10 +119,13 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
     exclude: user_id, movie_id        distinct pairs never to return
     Returns user_id bigint, rank int, movie_id bigint, score float, with ranks
     1..n without gaps (n = min(k, available movies)).
+
+    `max_users` and `max_movies` are upper bounds of the row counts, used only
+    to size the blocks; when absent the inputs are counted.
     """
     spark = users.sparkSession
-    n_users = users.count()
-    n_movies = movies.count()
+    n_users = users.count() if max_users is None else max_users
+    n_movies = movies.count() if max_movies is None else max_movies
     if n_users == 0 or n_movies == 0:
         return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score float")
     n_mb = max(1, math.ceil(n_movies / movie_block))
