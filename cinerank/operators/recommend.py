@@ -56,6 +56,17 @@ def nest(recs: DataFrame) -> DataFrame:
                 r["movie_id"].alias("movie_id"), r["score"].alias("score"))).alias("recommendations")))
 
 
+def flatten(nested: DataFrame, column: str = "recommendations", item: str = "movie_id",
+            score: str = "score") -> DataFrame:
+    """One row per recommendation from lists of (item, score) structs, with
+    rank = position + 1; accepts Spark ML's `recommendForUserSubset` output
+    (item column named after the model's item column, score named `rating`)."""
+    exploded = nested.select("user_id", F.posexplode(column).alias("pos", "rec"))
+    return exploded.select(
+        F.col("user_id").cast("bigint").alias("user_id"), (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col(f"rec.{item}").cast("bigint").alias("movie_id"), F.col(f"rec.{score}").cast("float").alias("score"))
+
+
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep recommendations whose movie the catalogue lists and add title and
     genres.  Ranks keep their values, so unlisted movies leave gaps."""

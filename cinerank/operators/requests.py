@@ -29,3 +29,10 @@ def user_coverage(users: DataFrame, user_factors: DataFrame) -> DataFrame:
     known = user_factors.select(F.col("id").cast("bigint").alias("user_id"), F.lit(True).alias("has_model"))
     return (users.join(known, "user_id", "left")
             .select("user_id", F.coalesce("has_model", F.lit(False)).alias("has_model")))
+
+
+def user_table(spark, ids) -> DataFrame:
+    """Distinct users to serve, from a DataFrame with `user_id` or from ids."""
+    if isinstance(ids, DataFrame):
+        return ids.select(F.col("user_id").cast("bigint").alias("user_id")).distinct()
+    return spark.createDataFrame([(int(i),) for i in ids], "user_id bigint").distinct()

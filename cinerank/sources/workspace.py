@@ -21,11 +21,10 @@ def shared_root(spark: SparkSession) -> str:
     if root:
         return root.rstrip("/")
     sc = spark.sparkContext
-    if sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="cinerank-")
-        spark.conf.set(_CONF, root)
-        sc.setCheckpointDir(root + "/rdd")
-        return root
+    if sc.getCheckpointDir() is None and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinerank-"))
+    if sc.getCheckpointDir() is not None:
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(f"{_CONF} must name a folder shared by all executors")
 
 
