@@ -84,6 +84,8 @@ def recommend_unseen(model: FactorModel, users: DataFrame, seen: DataFrame, cata
                      n: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
     """Best n unseen catalogue movies per user, with title and genres.
 
+    `users` may carry a per-user `k` column, which then replaces `n`.
+
     `seen` holds (user_id, movie_id) pairs of any rating row.  Only pairs of
     the requested users and of candidate movies travel to the scoring groups,
     where they are masked before ranking; the list is therefore exact even for

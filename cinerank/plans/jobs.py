@@ -350,6 +350,13 @@ def recommend_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_table(out, _out_dir(spark, tables_dir, "tables/recommendations_enriched"))
 
 
+def recommend_unseen_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each valid request's own k best unseen catalogue movies, enriched."""
+    seen = history.seen_pairs(_raw(spark, tables_dir))
+    return serving.recommend_unseen_requests(_model(spark, tables_dir), _requests(spark, tables_dir), seen,
+                                             _catalog(spark, tables_dir), _details(spark, tables_dir))
+
+
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _model(spark, tables_dir)
     requests = _requests(spark, tables_dir)
