@@ -67,6 +67,12 @@ def _details(spark, d):
     return enrich.parse_details(enrich.lookup_cache(_search_log(spark, d)))
 
 
+# The training jobs draw rows independently (Spark's Bernoulli sample and
+# random split): the guest account repeats single (user, movie) pairs hundreds
+# of times, so a pair-keyed sample would vary far more than 5% of rows should.
+TRAINING_SAMPLE = "random"
+
+
 def _out_dir(spark, d, name) -> str:
     """Stable output folder of a job for one input folder."""
     digest = hashlib.sha1(d.rstrip("/").encode()).hexdigest()[:10]
@@ -204,7 +210,8 @@ def load_or_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def train():
         workspace.ensure_checkpoint_dir(spark)
-        labelled = train_plans.labelled_sample(_clean(spark, tables_dir))
+        labelled = train_plans.materialise(
+            spark, train_plans.labelled_sample(_clean(spark, tables_dir), TRAINING_SAMPLE), "training-sample")
         als_model, _ = training.fit_model(labelled.where(F.col("side") == "train"))
         return als_model, None
 
@@ -222,7 +229,7 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     workspace.ensure_checkpoint_dir(spark)
     location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/sampled"))
-    return train_plans.train_and_evaluate(spark, _raw(spark, tables_dir), location)
+    return train_plans.train_and_evaluate(spark, _raw(spark, tables_dir), location, method=TRAINING_SAMPLE)
 
 
 def train_and_evaluate_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,8 +311,8 @@ def batch_train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame
 
     def train():
         workspace.ensure_checkpoint_dir(spark)
-        labelled = train_plans._materialise(spark, train_plans.labelled_sample(cleaning.clean_ratings(raw)),
-                                            "training-sample")
+        labelled = train_plans.materialise(
+            spark, train_plans.labelled_sample(cleaning.clean_ratings(raw), TRAINING_SAMPLE), "training-sample")
         als_model, metrics = train_plans.fit_and_evaluate(spark, labelled, location)
         return als_model, metrics
 

@@ -48,3 +48,15 @@ def test_latest_votes_merge_equals_one_pass(spark, sf001):
     for y in range(2016, 2028, 3):
         table = cleaning.merge_latest_votes(table, rows.where((year >= y) & (year < y + 3)))
     assert sorted(table.collect()) == sorted(one_pass.collect())
+
+
+def test_training_job_sizes(spark, sf001):
+    from cinerank.plans import jobs
+
+    clean = cleaning.clean_ratings(read_named(spark, sf001, "movie_ratings")).count()
+    row = jobs.train_and_evaluate(spark, sf001).first()
+    assert abs(row.n_sample - 0.05 * clean) <= 4 * math.sqrt(0.0475 * clean)
+    assert row.n_train + row.n_test == row.n_sample
+    assert abs(row.n_train - 0.8 * row.n_sample) <= 4 * math.sqrt(0.16 * row.n_sample)
+    assert row.n_scored + row.n_dropped == row.n_test
+    assert row.rmse is not None and row.rmse > 0
