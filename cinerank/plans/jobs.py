@@ -335,7 +335,6 @@ def build_lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     table = lookup_cache_table(spark, _out_dir(spark, tables_dir, "tables/lookup_cache"))
     table.append(enrich.successful_fetches(_search_log(spark, tables_dir)), table.next_batch_id())
-    table.compact()
     return table.read()
 
 
