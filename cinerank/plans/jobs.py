@@ -212,8 +212,9 @@ def load_or_train(spark: SparkSession, tables_dir: str) -> DataFrame:
         workspace.ensure_checkpoint_dir(spark)
         labelled = train_plans.materialise(
             spark, train_plans.labelled_sample(_clean(spark, tables_dir), TRAINING_SAMPLE), "training-sample")
-        als_model, _ = training.fit_model(labelled.where(F.col("side") == "train"))
-        return als_model, None
+        als_model, model = training.fit_model(labelled.where(F.col("side") == "train"),
+                                              work_dir=workspace.fresh_dir(spark, "als-steps"))
+        return als_model, model, None
 
     model, trained_now, _ = reuse_or_train(spark, location, train)
     return model_summary(spark, model, trained_now)
@@ -313,8 +314,7 @@ def batch_train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame
         workspace.ensure_checkpoint_dir(spark)
         labelled = train_plans.materialise(
             spark, train_plans.labelled_sample(cleaning.clean_ratings(raw), TRAINING_SAMPLE), "training-sample")
-        als_model, metrics = train_plans.fit_and_evaluate(spark, labelled, location)
-        return als_model, metrics
+        return train_plans.fit_and_evaluate(spark, labelled, location)
 
     model, _, _ = reuse_or_train(spark, location, train)
     user = spark.createDataFrame([(1,)], "user_id bigint")

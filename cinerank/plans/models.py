@@ -49,16 +49,16 @@ def load_or_train(spark: SparkSession, location: ModelLocation, train, force: bo
     """Reuse the model at `location`, or train and save one when it is absent
     or `force` is set.
 
-    `train` is a callable returning (als_model, metrics DataFrame or None); it
-    runs only when needed.  Only absence triggers training: any other failure
+    `train` is a callable returning (als_model or None, FactorModel, metrics
+    or None); it runs only when needed.  Only absence triggers training: any other failure
     while reading the model propagates.  A freshly saved model is read back
     from `location`, so callers always score the stored model.
     Returns (model, trained_now, metrics).
     """
     if not force and location.exists(spark):
         return location.load(spark), False, None
-    als_model, metrics = train()
-    location.save(FactorModel.from_als(als_model), als_model)
+    als_model, model, metrics = train()
+    location.save(model, als_model)
     return location.load(spark), True, metrics
 
 

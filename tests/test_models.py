@@ -36,7 +36,8 @@ def test_load_or_train_trains_once(spark, scratch):
 
     def train():
         calls.append(1)
-        return training.fit_als(triples), None
+        als_model = training.fit_als(triples)
+        return als_model, model_store.FactorModel.from_als(als_model), None
 
     model, trained, _ = load_or_train(spark, location, train)
     assert trained and model.user_factors.count() == 19
