@@ -25,6 +25,10 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from cinerank._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 Fetch = Callable[[str], tuple[int, str | None]]
 
 _OUT = "query_title string, fetched_at timestamp, http_status int, body string"

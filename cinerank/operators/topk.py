@@ -26,6 +26,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cinerank._shipping import ship_by_value
+
+ship_by_value(__name__)
+
 # Vectors of one block take rank * 4 bytes each (650 KB per 16k block at rank
 # 10); the score matrix is built CHUNK users at a time (32 MB at 16k movies).
 USER_BLOCK = 16384
