@@ -351,9 +351,16 @@ def search_log_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out = serving.recommend_enriched(_model(spark, tables_dir), _requests(spark, tables_dir),
-                                     _catalog(spark, tables_dir), _details(spark, tables_dir))
-    return write_table(out, _out_dir(spark, tables_dir, "tables/recommendations_enriched"))
+    """Answer every request; write the answers and, beside them, each
+    request's outcome (invalid, unknown user or served) so that requests for
+    users the model lacks are reported rather than failing the job."""
+    model = _model(spark, tables_dir)
+    requests = _requests(spark, tables_dir)
+    out = serving.recommend_enriched(model, requests, _catalog(spark, tables_dir), _details(spark, tables_dir))
+    written = write_table(out, _out_dir(spark, tables_dir, "tables/recommendations_enriched"))
+    write_table(serving.request_outcomes(model, requests, written),
+                _out_dir(spark, tables_dir, "tables/request_outcomes"))
+    return written
 
 
 def recommend_unseen_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
