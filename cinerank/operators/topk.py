@@ -35,6 +35,9 @@ ship_by_value(__name__)
 USER_BLOCK = 16384
 MOVIE_BLOCK = 16384
 _CHUNK = 256
+# Scoring groups are CPU-heavy but small in bytes; they get their own
+# partitions (up to this many) instead of being packed by size.
+MAX_SCORING_PARTITIONS = 100_000
 
 _OUT = "user_id bigint, movie_id bigint, score float, rank int, k int"
 _EMPTY = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "movie_id": pd.Series([], dtype="int64"),
@@ -159,7 +162,9 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
             F.col("movie_id").cast("bigint").alias("b"), no_vec.alias("features"),
             F.lit(None).cast("int").alias("k")))
 
-    ranked = rows.groupBy("ub", "mb").applyInPandas(_rank_block, schema=_OUT)
+    partitions = min(n_ub * n_mb, MAX_SCORING_PARTITIONS)
+    ranked = (rows.repartition(partitions, "ub", "mb")
+              .groupBy("ub", "mb").applyInPandas(_rank_block, schema=_OUT))
     if n_mb > 1:
         w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
         ranked = ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))
