@@ -117,12 +117,23 @@ def serve_requests_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
                           model: FactorModel, catalog: DataFrame, details: DataFrame,
                           max_files: int = 1) -> DataFrame:
     """Answer each micro-batch of requests; answers of micro-batch n go to
-    `out_dir/batch=n`, replaced if the micro-batch is re-run."""
+    `out_dir/batch=n`, replaced if the micro-batch is re-run.
+
+    The catalogue and the parsed details are fixed for the life of the stream
+    and are cached once instead of being re-derived per micro-batch (lost
+    cache blocks are rebuilt from their lineage).
+    """
+    catalog = catalog.cache()
+    details = details.cache()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
         out = serving.recommend_enriched(model, batch, catalog, details)
         out.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
 
-    _run(_stream(spark, source_dir, schemas.REQUESTS, max_files).writeStream.foreachBatch(answer),
-         checkpoint_dir)
+    try:
+        _run(_stream(spark, source_dir, schemas.REQUESTS, max_files).writeStream.foreachBatch(answer),
+             checkpoint_dir)
+    finally:
+        catalog.unpersist()
+        details.unpersist()
     return spark.read.parquet(out_dir).drop("batch")
