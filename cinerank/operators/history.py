@@ -18,7 +18,13 @@ def seen_items(raw: DataFrame) -> DataFrame:
 
 def seen_pairs(raw: DataFrame) -> DataFrame:
     """Distinct (user_id, movie_id) pairs that mark a movie as seen."""
-    return raw.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+    return seen_rows(raw).distinct()
+
+
+def seen_rows(raw: DataFrame) -> DataFrame:
+    """(user_id, movie_id) of every rating row with a movie, repeats kept:
+    for consumers that de-duplicate while aggregating anyway."""
+    return raw.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
 
 
 def user_history(raw: DataFrame, users: DataFrame) -> DataFrame:

@@ -86,17 +86,17 @@ def recommend_unseen(model: FactorModel, users: DataFrame, seen: DataFrame, cata
 
     `users` may carry a per-user `k` column, which then replaces `n`.
 
-    `seen` holds (user_id, movie_id) pairs of any rating row.  Only pairs of
-    the requested users and of candidate movies travel to the scoring groups,
-    where they are masked before ranking; the list is therefore exact even for
-    a user who has rated almost everything.
+    `seen` holds (user_id, movie_id) of any rating row; repeats are fine.
+    Only pairs of the requested users and of candidate movies travel to the
+    scoring groups (collected per user and movie block, with repeats removed
+    map-side), where they are masked before ranking; the list is therefore
+    exact even for a user who has rated almost everything.
     """
     user_vecs = _user_vectors(model, users)
     movies = candidate_movies(model, catalog)
     exclude = (seen.select(F.col("user_id").cast("bigint").alias("user_id"),
                            F.col("movie_id").cast("bigint").alias("movie_id"))
                .join(user_vecs.select("user_id"), "user_id", "left_semi")
-               .join(movies.select("movie_id"), "movie_id", "left_semi")
-               .distinct())
+               .join(movies.select("movie_id"), "movie_id", "left_semi"))
     recs = top_k(user_vecs, movies, n, exclude=exclude, **_bounds(model))
     return with_titles(recs, catalog)

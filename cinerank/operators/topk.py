@@ -53,7 +53,8 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
     """Best k movies per user of one (user block, movie block) group.
 
     Rows of kind 0 are users (a = user id, k), kind 1 movies (a = movie id),
-    kind 2 excluded pairs (a = user id, b = movie id).
+    kind 2 a user's excluded movies of this movie block (a = user id,
+    seen = movie ids).
     """
     kind = pdf["kind"].to_numpy()
     users = pdf[kind == 0]
@@ -71,12 +72,15 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
     excluded = pdf[kind == 2]
     ex_rows = ex_cols = None
     if not excluded.empty:
-        row_of = pd.Series(np.arange(len(uids)), index=uids)
-        col_of = pd.Series(np.arange(n_movies), index=mids)
-        r = row_of.reindex(excluded["a"].to_numpy(np.int64)).to_numpy()
-        c = col_of.reindex(excluded["b"].to_numpy(np.int64)).to_numpy()
-        hit = ~(np.isnan(r) | np.isnan(c))
-        ex_rows, ex_cols = r[hit].astype(np.int64), c[hit].astype(np.int64)
+        lists = excluded["seen"].to_numpy()
+        lengths = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
+        if lengths.sum() > 0:
+            flat = np.concatenate([np.asarray(x, dtype=np.int64) for x in lists])
+            r = np.repeat(pd.Index(uids).get_indexer(excluded["a"].to_numpy(np.int64)), lengths)
+            c = pd.Index(mids).get_indexer(flat)
+            hit = (r >= 0) & (c >= 0)
+            order = np.argsort(r[hit], kind="stable")
+            ex_rows, ex_cols = r[hit][order], c[hit][order]
 
     parts = []
     for lo in range(0, len(uids), _CHUNK):
@@ -88,8 +92,8 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
         scores = (U[lo:hi] @ Vt).astype(np.float32)
         valid = np.ones(scores.shape, dtype=bool)
         if ex_rows is not None:
-            sel = (ex_rows >= lo) & (ex_rows < hi)
-            valid[ex_rows[sel] - lo, ex_cols[sel]] = False
+            a, b = np.searchsorted(ex_rows, [lo, hi])
+            valid[ex_rows[a:b] - lo, ex_cols[a:b]] = False
         masked = np.where(valid, scores, np.float32(-np.inf))
         if kmax < n_movies:
             threshold = np.partition(masked, n_movies - kmax, axis=1)[:, n_movies - kmax]
@@ -123,7 +127,7 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
 
     users:   user_id, features[, k]   one row per user; a `k` column overrides `k`
     movies:  movie_id, features       one row per movie
-    exclude: user_id, movie_id        distinct pairs never to return
+    exclude: user_id, movie_id        pairs never to return
     Returns user_id bigint, rank int, movie_id bigint, score float, with ranks
     1..n without gaps (n = min(k, available movies)).
 
@@ -141,26 +145,31 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
     n_ub = max(1, min(n_ub, n_users))
 
     k_col = F.col("k").cast("int") if "k" in users.columns else F.lit(int(k))
-    no_id = F.lit(None).cast("bigint")
+    no_ids = F.lit(None).cast("array<bigint>")
     no_vec = F.lit(None).cast("array<float>")
     user_rows = users.select(
         _block_of(F.col("user_id"), n_ub).alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1))).alias("mb"),
         F.lit(0).cast("tinyint").alias("kind"), F.col("user_id").cast("bigint").alias("a"),
-        no_id.alias("b"), F.col("features").cast("array<float>").alias("features"), k_col.alias("k"))
+        F.col("features").cast("array<float>").alias("features"), k_col.alias("k"), no_ids.alias("seen"))
     movie_rows = movies.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"),
         _block_of(F.col("movie_id"), n_mb).alias("mb"),
         F.lit(1).cast("tinyint").alias("kind"), F.col("movie_id").cast("bigint").alias("a"),
-        no_id.alias("b"), F.col("features").cast("array<float>").alias("features"),
-        F.lit(None).cast("int").alias("k"))
+        F.col("features").cast("array<float>").alias("features"), F.lit(None).cast("int").alias("k"),
+        no_ids.alias("seen"))
     rows = user_rows.unionByName(movie_rows)
     if exclude is not None:
-        rows = rows.unionByName(exclude.select(
-            _block_of(F.col("user_id"), n_ub).alias("ub"), _block_of(F.col("movie_id"), n_mb).alias("mb"),
-            F.lit(2).cast("tinyint").alias("kind"), F.col("user_id").cast("bigint").alias("a"),
-            F.col("movie_id").cast("bigint").alias("b"), no_vec.alias("features"),
-            F.lit(None).cast("int").alias("k")))
+        # One row per (user, movie block) listing the excluded movies: at most
+        # one block of ids, and far cheaper to ship than one row per pair.
+        seen = (exclude.select(_block_of(F.col("user_id"), n_ub).alias("ub"),
+                               _block_of(F.col("movie_id"), n_mb).alias("mb"),
+                               F.col("user_id").cast("bigint").alias("a"),
+                               F.col("movie_id").cast("bigint").alias("m"))
+                .groupBy("ub", "mb", "a").agg(F.collect_set("m").alias("seen")))
+        rows = rows.unionByName(seen.select(
+            "ub", "mb", F.lit(2).cast("tinyint").alias("kind"), "a", no_vec.alias("features"),
+            F.lit(None).cast("int").alias("k"), "seen"))
 
     partitions = min(n_ub * n_mb, MAX_SCORING_PARTITIONS)
     ranked = (rows.repartition(partitions, "ub", "mb")

@@ -281,7 +281,7 @@ def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _unseen(spark, d, users):
-    seen = history.seen_pairs(_raw(spark, d))
+    seen = history.seen_rows(_raw(spark, d))
     return recommend.recommend_unseen(_model(spark, d), users, seen, _catalog(spark, d), config.UNSEEN_LIST_SIZE)
 
 
@@ -318,7 +318,7 @@ def batch_train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame
 
     model, _, _ = reuse_or_train(spark, location, train)
     user = spark.createDataFrame([(1,)], "user_id bigint")
-    seen = history.seen_pairs(history.user_history(raw, user))
+    seen = history.seen_rows(history.user_history(raw, user))
     recs = recommend.recommend_unseen(model, user, seen, _catalog(spark, tables_dir), config.UNSEEN_LIST_SIZE)
     return write_table(recs, _out_dir(spark, tables_dir, "tables/batch_recommendations"))
 
@@ -365,7 +365,7 @@ def recommend_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_unseen_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid request's own k best unseen catalogue movies, enriched."""
-    seen = history.seen_pairs(_raw(spark, tables_dir))
+    seen = history.seen_rows(_raw(spark, tables_dir))
     return serving.recommend_unseen_requests(_model(spark, tables_dir), _requests(spark, tables_dir), seen,
                                              _catalog(spark, tables_dir), _details(spark, tables_dir))
 
