@@ -113,51 +113,62 @@ def ingest_search_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_triples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ratings as (user_id, movie_id, rating) training triples; repeated votes kept."""
     return cleaning.rating_triples(_clean(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- sampling
 
 def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reproducible 5% sample of clean ratings, keyed on the (user, movie) pair hash."""
     return sampling.sample_ratings(_clean(spark, tables_dir))
 
 
 def sample_ratings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spark's Bernoulli 5% sample of clean ratings (seed 42); rows vary with partitioning."""
     return sampling.sample_ratings_random(_clean(spark, tables_dir))
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reproducible sample with its 80/20 train/test side; pairs never straddle sides."""
     return _split(spark, tables_dir)
 
 
 def split_ratings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spark's random 80/20 split of the random sample, labelled by side."""
     return sampling.split_ratings_random(sampling.sample_ratings_random(_clean(spark, tables_dir)))
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean, sample, train and test row counts of the reproducible split, in one scan."""
     return sampling.split_sizes(_clean(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- history and requests
 
 def seen_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies each user has rated (any rating, valid or not) with the number of votes."""
     return history.seen_items(_raw(spark, tables_dir))
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with its parsed user id, list size and validity."""
     return req.validate_requests(_requests(spark, tables_dir))
 
 
 def user_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw rating row of the users named by valid requests."""
     return history.user_history(_raw(spark, tables_dir), _requested_users(spark, tables_dir))
 
 
 def user_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the model holds a vector for each user named by a valid request."""
     return req.user_coverage(_requested_users(spark, tables_dir),
                              read_named(spark, tables_dir, "model_user_factors"))
 
 
 def item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue and model movie ids side by side: listed, has a vector, or both."""
     listed = _catalog(spark, tables_dir).select("movie_id", F.lit(True).alias("in_catalog"))
     vectors = read_named(spark, tables_dir, "model_item_factors").select(
         F.col("id").alias("movie_id"), F.lit(True).alias("has_factor"))
@@ -167,6 +178,7 @@ def item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unseen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per requested user: catalogue movies seen, unseen, and unseen with a vector."""
     return history.unseen_counts(_raw(spark, tables_dir), _requested_users(spark, tables_dir),
                                  _catalog(spark, tables_dir), read_named(spark, tables_dir, "model_item_factors"))
 
@@ -174,14 +186,17 @@ def unseen_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scoring and evaluation
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's prediction for every clean rating it can score."""
     return scoring.score_pairs(cleaning.rating_triples(_clean(spark, tables_dir)), _model(spark, tables_dir))
 
 
 def cold_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean ratings the saved model cannot score, and which side lacks a vector."""
     return scoring.cold_pairs(cleaning.rating_triples(_clean(spark, tables_dir)), _model(spark, tables_dir))
 
 
 def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RMSE of the saved model on the test side of the reproducible split."""
     test = _split(spark, tables_dir).where(F.col("side") == "test")
     return scoring.evaluate_rmse(test, _model(spark, tables_dir))
 
@@ -197,6 +212,7 @@ def evaluate_rmse_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prediction and error of the saved model for each scorable test row."""
     test = _split(spark, tables_dir).where(F.col("side") == "test")
     return scoring.holdout_predictions(test, _model(spark, tables_dir))
 
@@ -228,18 +244,21 @@ def model_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def train_and_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on a 5% sample (80% of it), save the model, report sizes and holdout RMSE."""
     workspace.ensure_checkpoint_dir(spark)
     location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/sampled"))
     return train_plans.train_and_evaluate(spark, _raw(spark, tables_dir), location, method=TRAINING_SAMPLE)
 
 
 def train_and_evaluate_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train on the 80% hash split of all clean ratings, save, report holdout RMSE."""
     workspace.ensure_checkpoint_dir(spark)
     location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/full-holdout"))
     return train_plans.train_and_evaluate_full(spark, _raw(spark, tables_dir), location)
 
 
 def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on the train side of the reproducible split, save, and return the stored vectors."""
     workspace.ensure_checkpoint_dir(spark)
     train = _split(spark, tables_dir).where(F.col("side") == "train")
     location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/sampled-fit"))
@@ -247,35 +266,42 @@ def als_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def als_fit_full(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on all clean ratings, save, and return the stored vectors."""
     workspace.ensure_checkpoint_dir(spark)
     location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/full"))
     return train_plans.fit_and_save(spark, _clean(spark, tables_dir), location).factor_rows()
 
 
 def als_user_solve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every user's vector solved against the saved movie vectors (one ALS half-step)."""
     return training.solve_user_vectors(_clean(spark, tables_dir), read_named(spark, tables_dir, "model_item_factors"))
 
 
 def als_item_solve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie's vector solved against the saved user vectors (one ALS half-step)."""
     return training.solve_movie_vectors(_clean(spark, tables_dir), read_named(spark, tables_dir, "model_user_factors"))
 
 
 # ---------------------------------------------------------------- recommendation lists
 
 def recommend_subset(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 6 model movies (seen or not) for each user named by a valid request."""
     return recommend.recommend_for_users(_model(spark, tables_dir), _requested_users(spark, tables_dir),
                                          config.PAGE_LIST_SIZE)
 
 
 def recommend_subset_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same lists as one row per user holding the ranked (movie, score) list."""
     return recommend.nest(recommend_subset(spark, tables_dir))
 
 
 def recommend_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-6 lists kept to catalogue movies, with titles; ranks keep their gaps."""
     return recommend.with_titles(recommend_subset(spark, tables_dir), _catalog(spark, tables_dir))
 
 
 def recommend_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 10 model movies for every user of the model, written as a table."""
     recs = recommend.recommend_all_users(_model(spark, tables_dir), config.UNSEEN_LIST_SIZE)
     return write_table(recs, _out_dir(spark, tables_dir, "tables/recommendations_all"))
 
@@ -286,16 +312,19 @@ def _unseen(spark, d, users):
 
 
 def recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best unseen catalogue movies for each user named by a valid request."""
     return _unseen(spark, tables_dir, _requested_users(spark, tables_dir))
 
 
 def recommend_unseen_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best unseen catalogue movies for every user of the model, written as a table."""
     users = read_named(spark, tables_dir, "model_user_factors").select(F.col("id").alias("user_id"))
     recs = _unseen(spark, tables_dir, users)
     return write_table(recs, _out_dir(spark, tables_dir, "tables/recommendations_unseen_all"))
 
 
 def recommend_unseen_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unseen lists of requested users with poster, vote and synopsis."""
     return enrich.attach_details(recommend_unseen(spark, tables_dir), _details(spark, tables_dir))
 
 
@@ -326,6 +355,7 @@ def batch_train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- enrichment
 
 def search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each catalogue movie's search text: the title without year or alternative title."""
     return enrich.with_search_title(_catalog(spark, tables_dir)).select("movie_id", "search_title")
 
 
@@ -339,14 +369,17 @@ def build_lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display details (poster, vote, synopsis) parsed from each cached response."""
     return _details(spark, tables_dir)
 
 
 def catalog_details(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every catalogue movie with its search text and display details."""
     return enrich.catalog_details(_catalog(spark, tables_dir), _details(spark, tables_dir))
 
 
 def search_log_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit of every logged response: parsed or not, hit count, first hit's fields."""
     return enrich.search_hits(_search_log(spark, tables_dir))
 
 
@@ -371,6 +404,7 @@ def recommend_unseen_requests(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def request_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: invalid, unknown user or served, and how many rows it returned."""
     model = _model(spark, tables_dir)
     requests = _requests(spark, tables_dir)
     enriched = serving.recommend_enriched(model, requests, _catalog(spark, tables_dir), _details(spark, tables_dir))
