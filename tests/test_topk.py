@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from hypothesis import given, settings, strategies as st
 
 from cinerank.operators.topk import top_k
 
@@ -58,3 +59,18 @@ def test_empty_inputs(spark):
     udf = spark.createDataFrame([], "user_id bigint, features array<float>")
     mdf = spark.createDataFrame([(1, [1.0])], "movie_id bigint, features array<float>")
     assert top_k(udf, mdf, 3).count() == 0
+
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.integers(1, 12), st.integers(1, 40), st.integers(1, 9), st.integers(1, 5), st.integers(0, 10**6))
+def test_random_layouts_match_brute_force(spark, n_users, n_movies, k, block, seed):
+    rng = np.random.default_rng(seed)
+    users = [(int(u), [float(x) for x in rng.integers(-2, 3, 2) / 2]) for u in range(1, n_users + 1)]
+    movies = [(int(m), [float(x) for x in rng.integers(-2, 3, 2) / 2]) for m in range(100, 100 + n_movies)]
+    exclude = {(u, m) for u, _ in users for m, _ in movies if rng.random() < 0.3}
+    udf = spark.createDataFrame(users, "user_id bigint, features array<float>")
+    mdf = spark.createDataFrame(movies, "movie_id bigint, features array<float>")
+    edf = spark.createDataFrame(sorted(exclude) or [(0, 0)], "user_id bigint, movie_id bigint")
+    res = top_k(udf, mdf, k, exclude=edf, user_block=block, movie_block=block + 1)
+    assert got(res) == {u: v for u, v in brute(users, movies, k, exclude).items() if v}
