@@ -8,12 +8,13 @@ are processed (`availableNow`).  Running it again processes only new files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cinerank.operators import cleaning, enrich
 from cinerank.plans import serving
 from cinerank.sources import schemas
 from cinerank.sources.model_store import FactorModel
+from cinerank.sources.tables import path_exists
 from cinerank.streaming.changelog import ChangelogTable
 
 
@@ -46,22 +47,46 @@ def _run(writer, checkpoint: str):
 
 
 def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files: int = 1, dedup_delay: str = "1 day") -> DataFrame:
+                          max_files: int = 1) -> DataFrame:
     """Validate arriving rating events: invalid rows to `out_dir/quarantine`,
     distinct valid rows appended to `out_dir/ratings`.
 
-    Exact repeats share their ingested_at, so de-duplication keys include it
-    and the watermark on ingested_at bounds the de-duplication state.  Rows
-    rated long before they arrive are not late for this watermark.
+    Exact repeats share their ingested_at, hence their ingest day.  Each
+    micro-batch first removes its own repeats (a distinct, combined map-side,
+    so even a flood of copies of one row leaves each task as one row), then
+    drops rows that earlier micro-batches already wrote for the same ingest
+    days (found by partition pruning on day), and writes the rest to its own
+    folder `batch=<id>/day=<day>`, replaced if the micro-batch is re-run.
+    Nothing depends on arrival order or a watermark.
     """
     raw = _stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
     _run(cleaning.quarantine(raw).writeStream.format("parquet").option("path", f"{out_dir}/quarantine"),
          f"{checkpoint_dir}/quarantine")
-    clean = (cleaning.valid_rows(raw).withWatermark("ingested_at", dedup_delay)
-             .dropDuplicates(cleaning.RAW_COLUMNS))
-    _run(cleaning.to_clean_layout(clean).writeStream.format("parquet").option("path", f"{out_dir}/ratings"),
-         f"{checkpoint_dir}/ratings")
-    return spark.read.schema(schemas.CLEAN_RATINGS).parquet(f"{out_dir}/ratings")
+    table = f"{out_dir}/ratings"
+    cols = [f.name for f in schemas.CLEAN_RATINGS.fields]
+    stored = T.StructType(schemas.CLEAN_RATINGS.fields + [T.StructField("batch", T.LongType()),
+                                                          T.StructField("day", T.DateType())])
+
+    def written() -> DataFrame:
+        return spark.read.schema(stored).parquet(table)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows = cleaning.clean_ratings(batch).withColumn("day", F.to_date("ingested_at"))
+        if path_exists(spark, table):
+            days = [r[0] for r in rows.select("day").distinct().collect()]
+            earlier = (written().where(F.col("batch") < batch_id)
+                       .where(F.col("day").isin(days)).select(*cols, "day"))
+            same = [rows[c].eqNullSafe(earlier[c]) for c in cols]
+            cond = same[0]
+            for c in same[1:]:
+                cond = cond & c
+            rows = rows.join(earlier, (rows["day"] == earlier["day"]) & cond, "left_anti")
+        rows.write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch={batch_id}")
+
+    _run(raw.writeStream.foreachBatch(append), f"{checkpoint_dir}/ratings")
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schemas.CLEAN_RATINGS)
+    return written().select(*cols)
 
 
 def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
