@@ -51,12 +51,12 @@ def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     """Validate arriving rating events: invalid rows to `out_dir/quarantine`,
     distinct valid rows appended to `out_dir/ratings`.
 
-    Exact repeats share their ingested_at, hence their ingest day.  Each
-    micro-batch first removes its own repeats (a distinct, combined map-side,
-    so even a flood of copies of one row leaves each task as one row), then
-    drops rows that earlier micro-batches already wrote for the same ingest
-    days (found by partition pruning on day), and writes the rest to its own
-    folder `batch=<id>/day=<day>`, replaced if the micro-batch is re-run.
+    Exact repeats share their ingested_at.  Each micro-batch first removes
+    its own repeats (a distinct, combined map-side, so even a flood of copies
+    of one row leaves each task as one row), then drops rows that earlier
+    micro-batches already wrote within its own ingested_at range (pruned by
+    ingest month and by Parquet statistics), and writes the rest to its own
+    folder `batch=<id>/month=<month>`, replaced if the micro-batch is re-run.
     Nothing depends on arrival order or a watermark.
     """
     raw = _stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
@@ -65,23 +65,24 @@ def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
     table = f"{out_dir}/ratings"
     cols = [f.name for f in schemas.CLEAN_RATINGS.fields]
     stored = T.StructType(schemas.CLEAN_RATINGS.fields + [T.StructField("batch", T.LongType()),
-                                                          T.StructField("day", T.DateType())])
+                                                          T.StructField("month", T.DateType())])
 
     def written() -> DataFrame:
         return spark.read.schema(stored).parquet(table)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.clean_ratings(batch).withColumn("day", F.to_date("ingested_at"))
+        rows = cleaning.clean_ratings(batch).withColumn("month", F.trunc("ingested_at", "month"))
         if path_exists(spark, table):
-            days = [r[0] for r in rows.select("day").distinct().collect()]
-            earlier = (written().where(F.col("batch") < batch_id)
-                       .where(F.col("day").isin(days)).select(*cols, "day"))
+            span = rows.agg(F.collect_set("month"), F.min("ingested_at"), F.max("ingested_at")).first()
+            months, lo, hi = span
+            earlier = (written().where(F.col("batch") < batch_id).where(F.col("month").isin(months))
+                       .where(F.col("ingested_at").between(lo, hi)).select(*cols))
             same = [rows[c].eqNullSafe(earlier[c]) for c in cols]
             cond = same[0]
             for c in same[1:]:
                 cond = cond & c
-            rows = rows.join(earlier, (rows["day"] == earlier["day"]) & cond, "left_anti")
-        rows.write.mode("overwrite").partitionBy("day").parquet(f"{table}/batch={batch_id}")
+            rows = rows.join(earlier, cond, "left_anti")
+        rows.write.mode("overwrite").partitionBy("month").parquet(f"{table}/batch={batch_id}")
 
     _run(raw.writeStream.foreachBatch(append), f"{checkpoint_dir}/ratings")
     if not path_exists(spark, table):
