@@ -6,7 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.config import AlsConfig
 from cinerank.sources import model_store
 from cinerank.sources.model_store import FactorModel
 from cinerank.sources.schemas import FACTORS
