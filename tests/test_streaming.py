@@ -119,3 +119,18 @@ def test_changelog_compaction_keeps_results(spark, scratch):
         table.append(spark.createDataFrame(rows, schema), batch_id)  # a retried micro-batch
     assert table.snapshots.state()[0] == 2
     assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, 5), (2, 10, 1), (3, 3, 1)]
+
+
+def test_rerun_micro_batch_writes_once(spark, scratch):
+    import os
+
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _append(spark, BATCH_1, schemas.RAW_RATINGS, src)
+    streaming.ingest_ratings_stream(spark, src, out, ck)
+    # Forget that batch 0 committed (as after a crash between writing and
+    # committing): the restart runs batch 0 again under the same id.
+    os.remove(f"{ck}/ratings/commits/0")
+    _append(spark, BATCH_2, schemas.RAW_RATINGS, src)
+    got = streaming.ingest_ratings_stream(spark, src, out, ck)
+    raw = spark.createDataFrame(BATCH_1 + BATCH_2, schemas.RAW_RATINGS)
+    assert sorted(got.collect()) == sorted(cleaning.clean_ratings(raw).collect())
