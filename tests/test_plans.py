@@ -29,3 +29,15 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_top_k_is_one_grouped_pandas_step(spark, sf001):
     p = plan(jobs.recommend_subset(spark, sf001))
     assert p.count("FlatMapGroupsInPandas") == 1
+
+
+def test_broadcast_only_under_the_counted_limit(spark):
+    from cinerank.operators.joins import checked_broadcast
+
+    side = spark.range(100)
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(checked_broadcast(side, row_bytes=10, limit=1000))
+    assert not hinted(checked_broadcast(side, row_bytes=10, limit=999))
