@@ -3,14 +3,14 @@
 The word tokenizer lower-cases, drops white space and never joins letters of
 two words, so the ids of a text are those of its words in turn.  Each worker
 remembers the ids of the words it has met, which saves most of the tokenizer's
-work; words that are not plain letters are encoded on their own, and texts that
-may hold special tokens as a whole.
+work.  Texts that may hold special tokens are encoded as a whole.
 """
 
 from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,70 +22,78 @@ from cinerank.llm.text import texts
 
 END_ID = 2
 _TAILS = b".,!?;:*#$%&|"
-_REMEMBERED = 1_000_000
+_REMEMBERED = 1_200_000  # words, about 150 MB
 _CHUNK = 4 << 20
 
 
+class _Places(dict):
+    """The place of each word, in order of first appearance."""
+
+    def __missing__(self, word: bytes) -> int:
+        place = self[word] = len(self)
+        return place
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of `values` from `starts` on, one after the other."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return values[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
+
+
 class WordTokenizer:
     def __init__(self, content: str, remembered: int = _REMEMBERED):
         self._tokenizer = Tokenizer.from_str(content)
         self._remembered = remembered
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends[[k for word, k in vocabulary.items() if word.endswith("</w>")]] = True
         self._forget()
 
     def _forget(self) -> None:
-        self._at: dict[bytes, int] = {}  # a word's place in _starts
-        self._starts = np.zeros(1, np.int64)
+        self._places = _Places()
+        self._starts = np.zeros(1, np.int64)  # of each word's ids, by place
         self._ids = np.zeros(0, np.int32)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """The ids the tokenizer gives each text, without special tokens added."""
-        split = [None if b"<|" in data else data.lower().split() for data in texts]
-        if len(self._at) > self._remembered:
+        if len(self._places) > self._remembered:
             self._forget()
-        new = {word for words in split if words for word in words if word not in self._at}
-        if new:
-            self._learn(sorted(new))
-        return [np.array(self._plain(data), np.int32) if words is None else self._recall(words) for data, words in zip(texts, split)]
-
-    def _recall(self, words: list[bytes]) -> np.ndarray:
-        at = np.fromiter(map(self._at.__getitem__, words), np.int64, len(words))
-        starts = self._starts[at]
-        sizes = self._starts[at + 1] - starts
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        return self._ids[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)]
+        known = len(self._places)
+        found = []
+        for data in texts:
+            words = [] if b"<|" in data else data.lower().split()
+            found.append(np.fromiter(map(self._places.__getitem__, words), np.int32, len(words)))
+        if len(self._places) > known:
+            self._learn(list(islice(self._places, known, None)))
+        return [
+            np.array(self._plain(data), np.int32) if b"<|" in data
+            else _gather(self._ids, self._starts[places], self._starts[places + 1] - self._starts[places])
+            for data, places in zip(texts, found)
+        ]
 
     def _plain(self, data: bytes) -> list[int]:
         return self._tokenizer.encode(data.decode(), add_special_tokens=False).ids
 
+    def _word(self, word: bytes) -> list[int]:
+        """Ids of a lower-case word.  One of plain letters needs no clean-up and
+        goes straight to the merges."""
+        if word.isalpha():
+            return [token.id for token in self._tokenizer.model.tokenize(word.decode())]
+        return self._plain(word)
+
     def _learn(self, words: list[bytes]) -> None:
-        """Encode new words: letters in one call, since each ends in its own
-        word-end token; other words one by one."""
-        parts = []
+        """Add the ids of new words.  Letters and the punctuation after them are
+        encoded apart, so a word costs once whatever follows it."""
+        pieces, parts = _Places({b"": 0}), []
         for word in words:
             core = word.rstrip(_TAILS)
-            parts.append((core, word[len(core) :]) if core.decode().isalpha() else (b"", word))
-        cores = sorted({core for core, _ in parts if core})
-        ids = np.array(self._plain(b" ".join(cores)), np.int32)
-        ends = np.flatnonzero(self._ends[ids]) + 1 if len(ids) else ids
-        if len(ends) == len(cores):
-            known = dict(zip(cores, np.split(ids, ends[:-1]) if cores else []))
-        else:
-            known = {core: np.array(self._plain(core), np.int32) for core in cores}
-        for tail in {tail for _, tail in parts if tail}:
-            known[b"\0" + tail] = np.array(self._plain(tail), np.int32)
-        none = np.zeros(0, np.int32)
-        pieces = []
-        for core, tail in parts:
-            pieces += [known[core] if core else none, known[b"\0" + tail] if tail else none]
-        sizes = np.array([len(piece) for piece in pieces], np.int64).reshape(-1, 2).sum(1)
-        first = len(self._starts) - 1
-        self._at.update(zip(words, range(first, first + len(words))))
-        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes)])
-        self._ids = np.concatenate([self._ids, *pieces])
+            if not (core.isalpha() or core.decode()[-1:].isalpha()):
+                core = b""
+            parts += (pieces[core], pieces[word[len(core) :]])
+        runs = [self._word(piece) if piece else [] for piece in pieces]
+        sizes = np.array([len(run) for run in runs], np.int64)
+        places = np.array(parts, np.int64)
+        ids = np.array(list(chain.from_iterable(runs)), np.int32)
+        self._ids = np.concatenate([self._ids, _gather(ids, (np.cumsum(sizes) - sizes)[places], sizes[places])])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(sizes[places].reshape(-1, 2).sum(1))])
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> DataFrame:
