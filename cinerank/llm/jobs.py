@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinerank.llm import main_text, packing, quality_classifier, quality_rules, token_files, tokens
+from cinerank.llm import main_text, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes, token_files, tokens
 from cinerank.sources.workspace import fresh_dir
 
 
@@ -58,3 +58,17 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     return main_text.extract(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, and whether it stays."""
+    return near_duplicates.find_groups(table(spark, folder, "documents"))
+
+
+def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur
+    more than once in the corpus."""
+    lengths = F.zip_with("starts", "ends", lambda start, end: (end - start).cast("long"))
+    return repeated_bytes.remove_repeats(table(spark, folder, "documents")).select(
+        "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+        F.array_size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
