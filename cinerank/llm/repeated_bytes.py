@@ -27,8 +27,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from cinerank._shipping import ship_by_value
 from cinerank.llm.byte_windows import Hashed, anchors
 from cinerank.llm.components import stored
-from cinerank.llm.text import batched, texts
-from cinerank.llm.tokens import chunks
+from cinerank.llm.text import batched, chunks, compressed, texts
 
 _SPAN = np.dtype([("doc", "<i8"), ("first", "<i4"), ("last", "<i4")])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("whole", pa.bool_())])
@@ -123,19 +122,6 @@ def _windows(packed: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _pack(docs: DataFrame) -> DataFrame:
-    """(doc_id, data): texts compressed for the way through a shuffle."""
-    schema = pa.schema([("doc_id", pa.int64()), ("data", pa.binary())])
-
-    def compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor(level=3)
-        for chunk in chunks(texts(batches)):
-            yield pa.RecordBatch.from_arrays([
-                pa.array([doc_id for doc_id, _ in chunk], pa.int64()), pa.array([pack.compress(data) for _, data in chunk], pa.binary())], schema=schema)
-
-    return docs.select("doc_id", "text").mapInArrow(compressed, "doc_id long, data binary")
-
-
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """(doc_id, text, (firsts, lasts)) from (doc_id, data, spans)."""
     unpack = zstandard.ZstdDecompressor()
@@ -172,7 +158,7 @@ def remove_repeats(docs: DataFrame, window: int = 200) -> DataFrame:
 
         yield from batched(rows(), schema, 512)
 
-    packed = _pack(docs)
+    packed = compressed(docs)
     spans = stored(_spans(_phrases(docs, window)), "repeated-phrases")
     single = _windows(packed.join(_by_document(spans.filter("not whole"), "spans"), "doc_id").select("doc_id", "data", "spans"), window)
     found = _by_document(spans.filter("whole").select("doc_id", "first", "last").union(single), "spans")

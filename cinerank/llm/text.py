@@ -13,11 +13,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
+from pyspark.sql import DataFrame
 
 from cinerank._shipping import ship_by_value
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD6E8FEB86659FD93)
+_CHUNK = 4 << 20
 
 
 def word_hashes(words: list[bytes]) -> np.ndarray:
@@ -69,4 +72,30 @@ def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
 
 
+def chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Rows in lists of about 4 MB, judged by their second column."""
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[1])
+        if size >= _CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def compressed(docs: DataFrame) -> DataFrame:
+    """(doc_id, data): texts compressed with zstd for the way through a shuffle."""
+    schema = pa.schema([("doc_id", pa.int64()), ("data", pa.binary())])
+
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
+        for chunk in chunks(texts(batches)):
+            yield pa.RecordBatch.from_arrays([
+                pa.array([doc_id for doc_id, _ in chunk], pa.int64()), pa.array([pack.compress(data) for _, data in chunk], pa.binary())], schema=schema)
+
+    return docs.select("doc_id", "text").mapInArrow(packed, "doc_id long, data binary")
+
+
 ship_by_value(__name__)

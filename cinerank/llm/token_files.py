@@ -21,8 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank._shipping import ship_by_value
-from cinerank.llm.tokens import chunks
-from cinerank.llm.text import texts
+from cinerank.llm.text import chunks, texts
 
 MAX_BITS = 16  # the longest code; a decoding table has 2**16 entries
 _RUN = 512  # ids from one checkpoint to the next

@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from cinerank._shipping import ship_by_value
-from cinerank.llm.text import texts
+from cinerank.llm.text import chunks, texts
 
 END_ID = 2
 _TAILS = b".,!?;:*#$%&|"
 _REMEMBERED = 1_200_000  # words, about 150 MB
-_CHUNK = 4 << 20
 
 
 class _Places(dict):
@@ -119,17 +118,4 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) -> Data
     return docs.select("doc_id", "text").mapInArrow(encoded, "doc_id long, ids binary")
 
 
-def chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
-    """Rows in lists of about 4 MB, judged by their second column."""
-    held, size = [], 0
-    for row in rows:
-        held.append(row)
-        size += len(row[1])
-        if size >= _CHUNK:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 ship_by_value(__name__)
