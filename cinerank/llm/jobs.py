@@ -10,7 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinerank.llm import main_text, near_duplicates, packing, quality_classifier, quality_rules, repeated_bytes, token_files, tokens
+from cinerank.llm import (
+    archives, decontaminate, main_text, near_duplicates, packing, passages,
+    quality_classifier, quality_rules, repeated_bytes, token_files, tokens,
+)
 from cinerank.sources.workspace import fresh_dir
 
 
@@ -72,3 +75,21 @@ def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     return repeated_bytes.remove_repeats(table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
         F.array_size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def find_leaked_questions(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold benchmark items, with the items."""
+    return decontaminate.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def find_shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents have in common."""
+    return passages.find_passages(table(spark, folder, "documents"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives, indexed, and read back."""
+    home = fresh_dir(spark, "archive")
+    archives.write_archive(table(spark, folder, "pages"), home)
+    archives.build_index(spark, home)
+    return archives.read_captures(spark, home).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
