@@ -64,8 +64,8 @@ def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's group of near duplicates, and whether it stays."""
-    return near_duplicates.find_groups(table(spark, folder, "documents"))
+    """Every document's group of near duplicates by word pairs, and whether it stays."""
+    return near_duplicates.find_groups(table(spark, folder, "documents"), words=2)
 
 
 def remove_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:

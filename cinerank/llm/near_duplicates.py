@@ -1,6 +1,6 @@
 """Near-duplicate documents by a chosen-path similarity join.
 
-Documents are sets of two-word shingles.  In each of several independent trees a
+Documents are sets of word shingles.  In each of several independent trees a
 document walks down from the root: the node it stands in chooses one of its
 minwise tokens, and the token's value names the next node.  Similar documents
 mostly choose alike, so they end in the same node; nodes stop branching once
@@ -34,9 +34,9 @@ _LIKELY = 0.58  # estimated similarity from which a pair is confirmed
 _ODD = mix(np.arange(1, _COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def shingle_set(data: bytes) -> np.ndarray:
-    """Sorted hashes of the distinct two-word shingles, with A-Z in lower case."""
-    return np.unique(shingles(word_hashes(data.lower().split()), 2))
+def shingle_set(data: bytes, words: int) -> np.ndarray:
+    """Sorted hashes of the distinct shingles of `words` words, A-Z in lower case."""
+    return np.unique(shingles(word_hashes(data.lower().split()), words))
 
 
 def minwise(members: np.ndarray) -> np.ndarray:
@@ -58,7 +58,7 @@ def paths(tokens: np.ndarray) -> np.ndarray:
     return np.stack(found[1:], 2)
 
 
-def _sketch(docs: DataFrame) -> DataFrame:
+def _sketch(docs: DataFrame, words: int) -> DataFrame:
     schema = pa.schema([
         ("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_key", pa.binary()), ("sketch", pa.binary()),
         ("paths", pa.list_(pa.list_(pa.int64()))),
@@ -67,7 +67,7 @@ def _sketch(docs: DataFrame) -> DataFrame:
     def sketched(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
             for doc_id, data in texts(batches):
-                members = shingle_set(data)
+                members = shingle_set(data, words)
                 if not len(members) or doc_id is None:
                     yield doc_id, len(members), None, None, None
                     continue
@@ -124,6 +124,8 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """(ids, components, sketches) of each run of rows with one node."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
+        if not batch.num_rows:
+            continue
         nodes = batch.column(0).to_numpy()
         edges = np.flatnonzero(np.diff(nodes)) + 1
         if held and held[-1].column(0)[-1].as_py() != int(nodes[0]):
@@ -157,14 +159,14 @@ def _forest(likeness: np.ndarray) -> Iterator[tuple[int, int]]:
         best[closer], source[closer] = likeness[k][closer], k
 
 
-def _confirmed(links: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(links: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """The links whose full shingle sets are similar enough."""
     links = stored(links, "candidate-links")
     ids = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
     schema = pa.schema([("doc_id", pa.int64()), ("members", pa.binary())])
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batched(((doc_id, shingle_set(data).tobytes()) for doc_id, data in texts(batches)), schema, 512)
+        yield from batched(((doc_id, shingle_set(data, words).tobytes()) for doc_id, data in texts(batches)), schema, 512)
 
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,25 +185,25 @@ def _confirmed(links: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def find_groups(docs: DataFrame) -> DataFrame:
+def find_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row.
 
-    Documents are linked when their shingle sets have a similarity of 0.8 or
-    more; component_id is the smallest doc_id reachable over links, and kept
+    Documents are linked when their sets of shingles of `words` words have a
+    similarity of 0.8 or more; a shorter text is one shingle; component_id is the smallest doc_id reachable over links, and kept
     marks the document that bears it.  Null and empty texts have no shingles and
     link with nothing.  Rows that repeat a doc_id count as one document; a row
     without doc_id is linked with nothing, has no component and is kept.
     """
-    sketches = stored(_sketch(docs), "sketches")
+    sketches = stored(_sketch(docs, words), "sketches")
     copies = stored(
         sketches.dropna(subset=["set_key"]).groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropna(subset=["set_key"])
     members = stored(_leaves(firsts).join(firsts.select("doc_id", "sketch"), "doc_id"), "nodes")
-    links = stored(_confirmed(_likely_links(members.withColumn("component", F.col("doc_id")), forest=True), docs), "confirmed-links")
+    links = stored(_confirmed(_likely_links(members.withColumn("component", F.col("doc_id")), forest=True), docs, words), "confirmed-links")
     found = connected_components(links)
     labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     split = labelled.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    more = _confirmed(_likely_links(labelled.join(split.select("node"), "node"), forest=False), docs)
+    more = _confirmed(_likely_links(labelled.join(split.select("node"), "node"), forest=False), docs, words)
     found = stored(connected_components(links.union(more)), "components")
     repeated = copies.filter("n > 1").select("set_key", "first")
     return (

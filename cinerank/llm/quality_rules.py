@@ -109,6 +109,15 @@ def _logistic(x):
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
+def _verdict(data: bytes, model: np.ndarray) -> tuple:
+    words = data.split()
+    found = counts(data, words)
+    failed = found[0] < MIN_WORDS or 100 * found[4] > MAX_REPEATED_PERCENT * found[0]
+    at, values = _features(data, words)
+    chance = float(_logistic(model[-2] * (model[at] @ values + model[-3]) + model[-1]))
+    return *found, failed, chance, not failed and chance >= MIN_PROBABILITY
+
+
 def judge(docs: DataFrame, model: np.ndarray) -> DataFrame:
     """Counts and verdict of every row: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, probability, kept.
@@ -123,19 +132,23 @@ def judge(docs: DataFrame, model: np.ndarray) -> DataFrame:
     )
 
     def judged(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for doc_id, data in texts(batches):
-                words = data.split()
-                found = counts(data, words)
-                failed = found[0] < MIN_WORDS or 100 * found[4] > MAX_REPEATED_PERCENT * found[0]
-                at, values = _features(data, words)
-                chance = float(_logistic(model[-2] * (model[at] @ values + model[-3]) + model[-1]))
-                yield doc_id, *found, failed, chance, not failed and chance >= MIN_PROBABILITY
-
-        yield from batched(rows(), schema)
+        rows = ((doc_id, *_verdict(data, model)) for doc_id, data in texts(batches))
+        yield from batched(rows, schema)
 
     columns = ", ".join(f"{name} long" for name in schema.names[:6])
     return docs.select("doc_id", "text").mapInArrow(judged, f"{columns}, base_failed boolean, probability double, kept boolean")
 
 
+def keep_good(docs: DataFrame, model: np.ndarray) -> DataFrame:
+    """The rows of `docs`, with all their columns, that `judge` keeps."""
+    at = docs.columns.index("text")
+
+    def kept(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = texts([pa.RecordBatch.from_arrays([batch.column(at)] * 2, names=["id", "text"])])
+            yield batch.filter(pa.array([_verdict(data, model)[-1] for _, data in rows], pa.bool_()))
+
+    return docs.mapInArrow(kept, docs.schema)
+
+
 ship_by_value(__name__)
