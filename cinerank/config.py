@@ -46,12 +46,10 @@ class AlsConfig:
 
     rank: int = 10
     max_iter: int = 10
-    # "mllib": Spark ML's ALS, whose blocks hold all ratings of a user (or a
-    # movie) in one task; "alternating": DataFrame solves over weighted pairs,
-    # whose sums combine map-side so no task holds a hot key; "auto": mllib
-    # while the heaviest user and movie have at most `hot_key_rows` ratings.
-    method: str = "auto"
-    hot_key_rows: int = 20_000_000
+    # "alternating": DataFrame solves over weighted pairs, whose sums combine
+    # map-side so no task holds a hot key; "mllib": Spark ML's ALS, whose blocks
+    # hold all ratings of a user (or a movie) in one task.
+    method: str = "alternating"
     reg_param: float = 0.01
     seed: int = SEED
     num_user_blocks: int | None = None

@@ -27,10 +27,11 @@ def _movie_vectors(model: FactorModel) -> DataFrame:
     return model.item_factors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
 
 
-def _bounds(model: FactorModel) -> dict:
-    """Row counts of the factor tables (Parquet answers them from file
-    metadata): upper bounds for any user or movie subset, for block sizing."""
-    return {"max_users": model.user_factors.count(), "max_movies": model.item_factors.count()}
+def _bounds(model: FactorModel, users: DataFrame | None = None) -> dict:
+    """Upper bounds of the rows to score, for block sizing: the users asked for,
+    or the model's, and the model's movies (Parquet counts those from metadata)."""
+    asked = model.user_factors if users is None else users
+    return {"max_users": asked.count(), "max_movies": model.item_factors.count()}
 
 
 def recommend_for_users(model: FactorModel, users: DataFrame, k: int = config.PAGE_LIST_SIZE) -> DataFrame:
@@ -39,7 +40,7 @@ def recommend_for_users(model: FactorModel, users: DataFrame, k: int = config.PA
     `users` holds distinct `user_id`s and optionally a per-user `k`; users
     without a vector get no rows.  Returns user_id, rank, movie_id, score.
     """
-    return top_k(_user_vectors(model, users), _movie_vectors(model), k, **_bounds(model))
+    return top_k(_user_vectors(model, users), _movie_vectors(model), k, **_bounds(model, users))
 
 
 def recommend_all_users(model: FactorModel, k: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
@@ -98,5 +99,5 @@ def recommend_unseen(model: FactorModel, users: DataFrame, seen: DataFrame, cata
                            F.col("movie_id").cast("bigint").alias("movie_id"))
                .join(user_vecs.select("user_id"), "user_id", "left_semi")
                .join(movies.select("movie_id"), "movie_id", "left_semi"))
-    recs = top_k(user_vecs, movies, n, exclude=exclude, **_bounds(model))
+    recs = top_k(user_vecs, movies, n, exclude=exclude, **_bounds(model, users))
     return with_titles(recs, catalog)

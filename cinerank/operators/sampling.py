@@ -3,13 +3,13 @@
 The default method hashes the (user, movie) pair (see `functions.ratings.bucket`),
 so the sample and the split are the same for any partitioning or row order,
 keep all rows of a pair together, and cost one narrow projection: no shuffle.
-The `random` method reproduces Spark's Bernoulli `sample` and `randomSplit`,
-whose chosen rows depend on partitioning.
+The `random` method draws for every clean row on its own, as Spark's `sample`
+and `randomSplit` do, but from a hash of the row, so its choice is stable too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cinerank import config
 from cinerank.functions.ratings import bucket
@@ -51,12 +51,21 @@ def split_sizes(clean: DataFrame, sample_buckets: int = config.SAMPLE_BUCKETS,
     )
 
 
+def draw(rows: DataFrame, salt: str, seed: int) -> Column:
+    """A number from 0 to 1 for each row, from a hash of all its columns: clean
+    rows are distinct, so draws act as independent, and they never change when
+    a row is read again in another order."""
+    bits = F.xxhash64(*(F.col(name) for name in sorted(rows.columns)), F.lit(salt), F.lit(seed))
+    return F.pmod(bits, F.lit(1 << 53)) / float(1 << 53)
+
+
 def sample_ratings_random(clean: DataFrame, fraction: float = 0.05, seed: int = config.SEED) -> DataFrame:
-    """Bernoulli sample without replacement, as Spark's `sample` draws it."""
-    return clean.select(*TRIPLE).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample without replacement: each clean row stands or falls alone."""
+    return clean.where(draw(clean, "sample", seed) < fraction).select(*TRIPLE)
 
 
-def split_ratings_random(sample: DataFrame, weights=(0.8, 0.2), seed: int = config.SEED) -> DataFrame:
-    """Spark's `randomSplit` of the sample, labelled by side."""
-    train, test = sample.select(*TRIPLE).randomSplit(list(weights), seed)
-    return train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
+def split_ratings_random(clean: DataFrame, fraction: float = 0.05, train_share: float = 0.8,
+                         seed: int = config.SEED) -> DataFrame:
+    """The same sample of the clean rows, each row on one side at random."""
+    side = F.when(draw(clean, "split", seed) < train_share, F.lit("train")).otherwise(F.lit("test"))
+    return clean.where(draw(clean, "sample", seed) < fraction).select(*TRIPLE, side.alias("side"))

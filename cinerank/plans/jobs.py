@@ -91,7 +91,7 @@ def ingest_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every invalid raw rating with the first rule it breaks."""
     return write_table(cleaning.quarantine(_raw(spark, tables_dir)),
-                       _out_dir(spark, tables_dir, "tables/ratings_quarantine"))
+                       _out_dir(spark, tables_dir, "tables/quarantine_report"))
 
 
 def ingest_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_ratings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spark's random 80/20 split of the random sample, labelled by side."""
-    return sampling.split_ratings_random(sampling.sample_ratings_random(_clean(spark, tables_dir)))
+    return sampling.split_ratings_random(_clean(spark, tables_dir))
 
 
 def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -343,7 +343,7 @@ def batch_train_and_recommend(spark: SparkSession, tables_dir: str) -> DataFrame
         workspace.ensure_checkpoint_dir(spark)
         labelled = train_plans.materialise(
             spark, train_plans.labelled_sample(cleaning.clean_ratings(raw), TRAINING_SAMPLE), "training-sample")
-        return train_plans.fit_and_evaluate(spark, labelled, location)
+        return train_plans.fit_and_evaluate(spark, labelled)
 
     model, _, _ = reuse_or_train(spark, location, train)
     user = spark.createDataFrame([(1,)], "user_id bigint")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinerank.sources import model_store
 from cinerank.sources.model_store import FactorModel
 from cinerank.sources.schemas import FACTORS
-from cinerank.sources.tables import path_exists, read_table
+from cinerank.sources.tables import read_table
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class ModelLocation:
     def exists(self, spark: SparkSession) -> bool:
         if self.folder is not None:
             return model_store.model_exists(spark, self.folder)
-        return path_exists(spark, self.user_table) and path_exists(spark, self.item_table)
+        return model_store.whole(spark, [self.user_table, self.item_table])
 
     def load(self, spark: SparkSession) -> FactorModel:
         if self.folder is not None:

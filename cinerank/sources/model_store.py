@@ -46,7 +46,16 @@ def model_from_tables(user_factors: DataFrame, item_factors: DataFrame, rank: in
 
 def model_exists(spark: SparkSession, path: str) -> bool:
     """True when a saved model folder is present at `path`."""
-    return all(path_exists(spark, f"{path}/{part}") for part in ("metadata", "userFactors", "itemFactors"))
+    return whole(spark, [f"{path}/{part}" for part in ("metadata", "userFactors", "itemFactors")])
+
+
+def whole(spark: SparkSession, parts: list[str]) -> bool:
+    """True when all parts of a model are there, false when none is.  Some alone
+    are a damaged model, which must not be taken for an absent one."""
+    missing = [part for part in parts if not path_exists(spark, part)]
+    if missing and len(missing) < len(parts):
+        raise FileNotFoundError(f"the saved model lacks {', '.join(missing)}")
+    return not missing
 
 
 def _metadata(spark: SparkSession, model: FactorModel) -> str:

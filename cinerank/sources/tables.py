@@ -7,7 +7,7 @@ so that quoted titles holding commas and doubled quotes stay in one column.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.sources import schemas
 
@@ -22,12 +22,16 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read one table with a declared schema."""
+    """Read one table with a declared schema.  CSV columns are found by their
+    header names, in any order; values that do not fit their type are null."""
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return reader.csv(path, header=True, quote='"', escape='"', multiLine=False)
+        found = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=False)
+        if missing := [name for name in schema.fieldNames() if name not in found.columns]:
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        return found.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported format: {fmt}")

@@ -2,7 +2,6 @@
 and display details against a per-row reading of the response text."""
 
 import hashlib
-import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +10,6 @@ from cinerank import config
 from cinerank.functions.ratings import bucket, rejection_reason, valid_rating
 from cinerank.functions.requests import parse_user_id
 from cinerank.operators import enrich
-from cinerank.sources.tables import read_named
 
 CASES = [
     (" 7 ", 7), ("\t12\t", 12), ("+601", 601), ("-5", -5), ("007", 7), ("0", 0),
@@ -51,56 +49,48 @@ def test_bucket_is_md5_prefix(spark):
     assert got == want
 
 
-def page_details(body):
-    """A plain per-row Python reading of the display rules, as an independent check."""
-    d = {"poster_url": config.PLACEHOLDER_POSTER, "vote_label": config.NO_VOTE, "synopsis": config.NO_SYNOPSIS}
-    try:
-        resp = json.loads(body)
-        if resp.get("results"):
-            hit = resp["results"][0]
-            if hit.get("poster_path"):
-                d["poster_url"] = config.POSTER_PREFIX + hit["poster_path"]
-            d["vote_label"] = f"{config.VOTE_PREFIX}{hit.get('vote_average', 'N/A')}"
-            text = hit.get("overview", config.MISSING_SYNOPSIS)
-            d["synopsis"] = (text[:120] + "...") if len(text) > 120 else text
-    except Exception:
-        pass
-    return d
-
-
-# Made-up response bodies covering each branch of the display rules.
-ODD_BODIES = [
-    '{"results":[]}', "{broken", '{"results":[{"poster_path":null,"vote_average":6.5,"overview":""}]}',
-    '{"results":[{"poster_path":"/a.jpg","vote_average":7.25,"overview":null}]}',
-    '{"results":[{"poster_path":""}]}', '{"results":[{"poster_path":"/b.jpg","vote_average":8.0,"overview":"'
-    + "x" * 120 + '"}]}', '{"results":[{"poster_path":"/c.jpg","vote_average":7,"overview":"' + "y" * 121
-    + '"},{"poster_path":"/second.jpg"}]}', '[{"results":[1]}]', '{"results":"x"}', '{"results":[5]}',
-    '{"results":[{"vote_average":null,"overview":"caf\\u00e9 \\u00e0 la carte"}]}', "", '{"page":1}',
+POSTERS, NO_POSTER = config.POSTER_PREFIX, config.PLACEHOLDER_POSTER
+NOTHING = (NO_POSTER, config.NO_VOTE, config.NO_SYNOPSIS)
+
+# Made-up response bodies, one or more for each display rule, and what the page shows.
+SHOWN = [
+    ('{"results":[]}', NOTHING),
+    ("{broken", NOTHING),
+    ("", NOTHING),
+    (None, NOTHING),
+    ('{"page":1}', NOTHING),
+    ('{"results":"x"}', NOTHING),
+    ('{"results":[5]}', NOTHING),
+    ('[{"results":[1]}]', NOTHING),
+    ('{"results":[{"poster_path":"/a.jpg"}]} xyz', NOTHING),
+    ('{"results":[{"poster_path":null,"vote_average":6.5,"overview":""}]}', (NO_POSTER, "⭐ 6.5", "")),
+    ('{"results":[{"poster_path":"/a.jpg","vote_average":7.25,"overview":null}]}', (POSTERS + "/a.jpg", "⭐ 7.25", config.NO_SYNOPSIS)),
+    ('{"results":[{"poster_path":""}]}', (NO_POSTER, "⭐ N/A", config.MISSING_SYNOPSIS)),
+    ('{"results":[{"poster_path":"/b.jpg","vote_average":8.0,"overview":"' + "x" * 120 + '"}]}', (POSTERS + "/b.jpg", "⭐ 8.0", "x" * 120)),
+    ('{"results":[{"poster_path":"/c.jpg","vote_average":7,"overview":"' + "y" * 121 + '"},{"poster_path":"/second.jpg"}]}',
+     (POSTERS + "/c.jpg", "⭐ 7", "y" * 120 + "...")),
+    ('{"results":[{"vote_average":null,"overview":"caf\\u00e9 \\u00e0 la carte"}]}', (NO_POSTER, "⭐ None", "café à la carte")),
 ]
 
 
-def test_details_match_page_reading(spark, data_root):
-    log = read_named(spark, f"{data_root}/sf0.1", "title_searches")
-    bodies = [r.body for r in enrich.lookup_cache(log).collect()] + ODD_BODIES
-    df = spark.createDataFrame([(f"t{i}", b) for i, b in enumerate(bodies)], "query_title string, body string")
-    got = {r.query_title: r.asDict() for r in enrich.parse_details(df).collect()}
-    for i, b in enumerate(bodies):
-        want = page_details(b)
-        have = got[f"t{i}"]
-        assert (have["poster_url"], have["vote_label"], have["synopsis"]) == \
-            (want["poster_url"], want["vote_label"], want["synopsis"]), b
+def test_details_shown(spark):
+    df = spark.createDataFrame([(str(k), body) for k, (body, _) in enumerate(SHOWN)], "query_title string, body string")
+    got = {r.query_title: (r.poster_url, r.vote_label, r.synopsis) for r in enrich.parse_details(df).collect()}
+    assert got == {str(k): shown for k, (_, shown) in enumerate(SHOWN)}
 
 
 def test_search_log_audit(spark):
     rows = [(1, "a", 200, '{"results":[{"poster_path":"/p","vote_average":7,"overview":"o"},{}]}'),
             (2, "b", 200, "{trunc"), (3, "c", 500, None), (4, "d", 200, '{"results":"x"}'),
-            (5, "e", 200, '{"results":[]}'), (6, "f", 200, '{"results":[{"vote_average":null}]}')]
+            (5, "e", 200, '{"results":[]}'), (6, "f", 200, '{"results":[{"vote_average":null}]}'),
+            (7, "g", 200, '{"results":"[1,2]"}'), (8, "h", 200, '{"results":[]} xyz')]
     df = spark.createDataFrame(rows, "search_id bigint, query_title string, http_status int, body string")
     got = {r.search_id: (r.parsed, r.n_hits, r.poster_path, r.vote_average, r.overview)
            for r in enrich.search_hits(df).collect()}
     assert got == {1: (True, 2, "/p", 7.0, "o"), 2: (False, None, None, None, None),
                    3: (False, None, None, None, None), 4: (True, None, None, None, None),
-                   5: (True, 0, None, None, None), 6: (True, 1, None, None, None)}
+                   5: (True, 0, None, None, None), 6: (True, 1, None, None, None),
+                   7: (True, None, None, None, None), 8: (False, None, None, None, None)}
 
 
 @pytest.mark.parametrize("title,want", [

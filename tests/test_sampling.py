@@ -33,12 +33,21 @@ def test_random_sample_and_split_sizes(spark, sf001):
     s = sampling.sample_ratings_random(clean)
     k = s.count()
     assert abs(k - 0.05 * n) <= 4 * math.sqrt(0.0475 * n)
-    split = sampling.split_ratings_random(s)
+    split = sampling.split_ratings_random(clean)
     train = split.where("side = 'train'").count()
     assert split.count() == k
     assert abs(train - 0.8 * k) <= 4 * math.sqrt(0.16 * k)
 
 
+def test_random_split_ignores_row_order(spark, sf0001):
+    """Rows read again in another order, as after a lost executor, keep their side."""
+    clean = cleaning.clean_ratings(read_named(spark, sf0001, "movie_ratings"))
+    one = sampling.split_ratings_random(clean.repartition(7, "rating"), fraction=0.5)
+    two = sampling.split_ratings_random(clean.orderBy(F.rand()), fraction=0.5)
+    assert one.exceptAll(two).count() == two.exceptAll(one).count() == 0
+    assert one.select("side").distinct().count() == 2
+
+
 def test_latest_votes_merge_equals_one_pass(spark, sf001):
     raw = read_named(spark, sf001, "movie_ratings")
     rows = cleaning.to_clean_layout(cleaning.valid_rows(raw))

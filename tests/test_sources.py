@@ -1,10 +1,12 @@
 """Reading text sources with declared schemas, and small table builders."""
 
+import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from cinerank.operators import recommend
 from cinerank.operators.requests import user_table
+from cinerank.plans.models import ModelLocation
 from cinerank.sources import model_store
 from cinerank.sources.tables import read_catalog, read_ratings
 from tests import golden
@@ -34,6 +36,29 @@ def test_csv_ratings_with_declared_types(spark, scratch):
     assert rows[1].user_id == 8589934592 and rows[1].movie_id is None and rows[1].rating is None
 
 
+def test_csv_columns_are_found_by_name(spark, scratch):
+    path = f"{scratch}/swapped.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("movie_id,user_id,note,rating,rated_epoch,ingested_at\n10,1,x,4.5,1577836800,2020-01-01 00:00:00\n")
+    row = read_ratings(spark, path, fmt="csv").first()
+    assert (row.user_id, row.movie_id, row.rating) == (1, 10, 4.5)
+    with pytest.raises(ValueError, match="genres"):
+        with open(f"{scratch}/short.csv", "w", encoding="utf-8") as fh:
+            fh.write("movie_id,title\n1,a\n")
+        read_catalog(spark, f"{scratch}/short.csv", fmt="csv")
+
+
+def test_half_a_model_is_not_an_absent_one(spark, scratch):
+    vectors = spark.createDataFrame([(1, [0.5])], "id int, features array<float>")
+    location = ModelLocation(user_table=f"{scratch}/users", item_table=f"{scratch}/movies", rank=1)
+    assert not location.exists(spark)
+    vectors.write.parquet(f"{scratch}/users")
+    with pytest.raises(FileNotFoundError, match="movies"):
+        location.exists(spark)
+    vectors.write.parquet(f"{scratch}/movies")
+    assert location.exists(spark)
+
+
 def test_user_table_from_ids_or_frame(spark):
     assert sorted(r.user_id for r in user_table(spark, [3, 1, 3]).collect()) == [1, 3]
     df = spark.createDataFrame([(5,), (5,)], "user_id int")
