@@ -7,7 +7,7 @@ from functools import lru_cache
 import numpy as np
 
 from cinerank._shipping import ship_by_value
-from cinerank.llm.text import mix
+from cinerank.llm.text import mix, smallest_in_stretches
 
 _BASE = 0xD1342543DE82EF95  # odd, so that it has an inverse
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -41,19 +41,8 @@ def anchors(data: bytes, window: int, lead: int) -> tuple[np.ndarray, np.ndarray
     starts = len(data) - window + 1
     if starts < 1:
         return (np.zeros(0, np.int64),) * 3
-    places = np.arange(starts + lead - 1, dtype=np.uint64)
-    grams = np.ndarray(len(places), "<u8", data, strides=(1,))
-    least = (mix(grams) & ~np.uint64((1 << 32) - 1)) | places
-    width = 1
-    while 2 * width <= lead:
-        least = np.minimum(least[:-width], least[width:])
-        width *= 2
-    if width < lead:
-        least = np.minimum(least[: starts], least[lead - width : lead - width + starts])
-    chosen = (least & np.uint64((1 << 32) - 1)).astype(np.int64)
-    edges = np.flatnonzero(np.diff(chosen)) + 1
-    first = np.concatenate([[0], edges])
-    return chosen[first], first, np.concatenate([edges, [starts]]) - 1
+    grams = np.ndarray(starts + lead - 1, "<u8", data, strides=(1,))
+    return smallest_in_stretches(mix(grams), lead)
 
 
 ship_by_value(__name__)

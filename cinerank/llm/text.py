@@ -46,6 +46,26 @@ def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(joined + np.uint64(size))
 
 
+def smallest_in_stretches(hashes: np.ndarray, stretch: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(place, first, last): the places that hold the smallest hash of any stretch
+    of `stretch` hashes, and the starts of the stretches they are smallest in.
+    Hashes are compared by their upper halves, the earlier place first."""
+    n = len(hashes) - stretch + 1
+    if n < 1:
+        return (np.zeros(0, np.int64),) * 3
+    low = np.uint64((1 << 32) - 1)
+    least = (hashes & ~low) | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
+    while 2 * width <= stretch:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    least = np.minimum(least[:n], least[stretch - width : stretch - width + n])
+    place = (least & low).astype(np.int64)
+    edges = np.flatnonzero(np.diff(place)) + 1
+    first = np.append(0, edges)
+    return place[first], first, np.append(edges, n) - 1
+
+
 def texts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """(id, UTF-8 bytes) of rows whose first two columns are an id and a text
     or binary value; null texts are empty."""

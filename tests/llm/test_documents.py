@@ -61,6 +61,18 @@ def test_repeated_bytes(docs):
         assert sum(row.ends) - sum(row.starts) == len(gone)
 
 
+def test_compact_windows():
+    hashes = np.random.default_rng(5).integers(0, 2**63, 400).astype(np.uint64)
+    tree, nodes = [(0, 399)], set()
+    while tree:
+        first, last = tree.pop()
+        if last - first + 1 >= 20:
+            least = first + int(hashes[first : last + 1].argmin())
+            nodes.add((max(first, least - 19), least, min(last, least + 19)))
+            tree += [(first, least - 1), (least + 1, last)]
+    assert set(zip(*(ends.tolist() for ends in passages.compact_windows(hashes, 20)))) == nodes
+
+
 def test_shared_passages(docs):
     found = passages.find_passages(docs)
     rows = found.collect()
