@@ -68,13 +68,3 @@ def latest_votes(clean_rows: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("rated_at", "ingested_at", "rating")).alias("v"))
     )
     return latest.select("user_id", "movie_id", "v.rating", "v.rated_at", "v.ingested_at")
-
-
-def merge_latest_votes(current: DataFrame | None, batch_clean: DataFrame) -> DataFrame:
-    """Merge a batch of clean rows into a latest-vote table; the result equals
-    `latest_votes` over all rows seen so far."""
-    rows = batch_clean.select("user_id", "movie_id", "rating", "rated_at", "ingested_at")
-    if current is not None:
-        rows = current.select(*rows.columns).unionByName(rows)
-    return latest_votes(rows)
-

@@ -6,7 +6,7 @@ Each distinct search text is fetched once, whatever the number of movies
 with a per-request timeout, so the load on the service is bounded by
 partitions x concurrency.  Responses come back in the search-log layout
 (query_title, fetched_at, http_status, body; status 0 when no response
-arrived), ready for `enrich.merge_lookup_cache` and `enrich.parse_details`.
+arrived), ready for `enrich.newer_fetches` and `enrich.parse_details`.
 Failures are recorded, never raised.
 
 The service call is a function `fetch(text) -> (status, body)`; `http_fetch`

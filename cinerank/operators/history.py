@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cinerank.operators.joins import checked_broadcast
+
 
 def seen_items(raw: DataFrame) -> DataFrame:
     """One row per distinct (user, movie) among raw rows with a movie id, valid
@@ -53,3 +55,18 @@ def unseen_counts(raw: DataFrame, users: DataFrame, catalog: DataFrame, item_fac
         (n_listed - F.col("n_seen_listed")).cast("bigint").alias("n_unseen"),
         (n_scorable - F.col("n_seen_scorable")).cast("bigint").alias("n_unseen_scorable"),
     )
+
+
+def genre_report(votes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per genre: its movies, their votes, the users who cast them and the mean
+    rating.  A movie counts in full for each of its genres; genres without votes stay."""
+    genres = catalog.select("movie_id", F.explode(F.array_distinct(F.split("genres", r"\|"))).alias("genre")).where("genre != ''").distinct()
+    movies = genres.groupBy("genre").agg(F.count("*").alias("n_movies"))
+    rated = votes.select(F.col("movie_id").cast("bigint").alias("movie_id"), "user_id", "rating").join(
+        checked_broadcast(genres, row_bytes=64), "movie_id")
+    # One row per genre and user first: no task then holds all users of a genre.
+    users = rated.groupBy("genre", "user_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    totals = users.groupBy("genre").agg(
+        F.sum("n").alias("n_votes"), F.count("*").alias("n_users"), (F.sum("total") / F.sum("n")).alias("mean_rating"))
+    return movies.join(totals, "genre", "left").fillna(0, ["n_votes", "n_users"]).select(
+        "genre", "n_movies", "n_votes", "n_users", "mean_rating")

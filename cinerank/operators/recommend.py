@@ -23,6 +23,10 @@ def _user_vectors(model: FactorModel, users: DataFrame) -> DataFrame:
     return users.select(*cols).join(vectors, "user_id")
 
 
+def _all_user_vectors(model: FactorModel) -> DataFrame:
+    return model.user_factors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+
+
 def _movie_vectors(model: FactorModel) -> DataFrame:
     return model.item_factors.select(F.col("id").cast("bigint").alias("movie_id"), "features")
 
@@ -45,8 +49,7 @@ def recommend_for_users(model: FactorModel, users: DataFrame, k: int = config.PA
 
 def recommend_all_users(model: FactorModel, k: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
     """Best k model movies for every user of the model."""
-    users = model.user_factors.select(F.col("id").cast("bigint").alias("user_id"), "features")
-    return top_k(users, _movie_vectors(model), k, **_bounds(model))
+    return top_k(_all_user_vectors(model), _movie_vectors(model), k, **_bounds(model))
 
 
 def nest(recs: DataFrame) -> DataFrame:
@@ -68,6 +71,27 @@ def flatten(nested: DataFrame, column: str = "recommendations", item: str = "mov
         F.col(f"rec.{item}").cast("bigint").alias("movie_id"), F.col(f"rec.{score}").cast("float").alias("score"))
 
 
+def audit(recs: DataFrame, seen: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each recommendation with two marks: whether the user has rated the movie
+    (`seen` holds distinct pairs), and whether the catalogue lists it."""
+    rated = seen.select("user_id", "movie_id", F.lit(True).alias("rated"))
+    listed = catalog.select("movie_id", F.lit(True).alias("listed")).distinct()
+    return recs.join(rated, ["user_id", "movie_id"], "left").join(listed, "movie_id", "left").select(
+        "user_id", "rank", "movie_id", "score", F.coalesce("rated", F.lit(False)).alias("already_rated"),
+        F.coalesce("listed", F.lit(False)).alias("in_catalog"))
+
+
+def find_audience(model: FactorModel, seen: DataFrame, catalog: DataFrame, n: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
+    """The n users who would like each catalogue movie most and have not rated it:
+    the unseen lists with users and movies changing places."""
+    movies = candidate_movies(model, catalog).withColumnRenamed("movie_id", "user_id")
+    users = _all_user_vectors(model).withColumnRenamed("user_id", "movie_id")
+    pairs = seen.select(F.col("movie_id").alias("user_id"), F.col("user_id").alias("movie_id"))
+    found = top_k(movies, users, n, exclude=pairs, max_users=model.item_factors.count(), max_movies=model.user_factors.count())
+    ranked = found.select(F.col("user_id").alias("movie_id"), "rank", F.col("movie_id").alias("user_id"), "score")
+    return ranked.join(catalog.select("movie_id", "title"), "movie_id")
+
+
 def with_titles(recs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Keep recommendations whose movie the catalogue lists and add title and
     genres.  Ranks keep their values, so unlisted movies leave gaps."""
@@ -81,23 +105,24 @@ def candidate_movies(model: FactorModel, catalog: DataFrame) -> DataFrame:
     return _movie_vectors(model).join(listed, "movie_id", "left_semi")
 
 
-def recommend_unseen(model: FactorModel, users: DataFrame, seen: DataFrame, catalog: DataFrame,
+def recommend_unseen(model: FactorModel, users: DataFrame | None, seen: DataFrame, catalog: DataFrame,
                      n: int = config.UNSEEN_LIST_SIZE) -> DataFrame:
     """Best n unseen catalogue movies per user, with title and genres.
 
-    `users` may carry a per-user `k` column, which then replaces `n`.
+    `users` may carry a per-user `k` column, which then replaces `n`; None
+    stands for every user of the model.
 
     `seen` holds (user_id, movie_id) of any rating row; repeats are fine.
-    Only pairs of the requested users and of candidate movies travel to the
-    scoring groups (collected per user and movie block, with repeats removed
+    Of requested users, only their own pairs with candidate movies travel to the
+    scoring groups; for all users, all pairs do (collected per user and movie block, with repeats removed
     map-side), where they are masked before ranking; the list is therefore
     exact even for a user who has rated almost everything.
     """
-    user_vecs = _user_vectors(model, users)
+    user_vecs = _all_user_vectors(model) if users is None else _user_vectors(model, users)
     movies = candidate_movies(model, catalog)
-    exclude = (seen.select(F.col("user_id").cast("bigint").alias("user_id"),
-                           F.col("movie_id").cast("bigint").alias("movie_id"))
-               .join(user_vecs.select("user_id"), "user_id", "left_semi")
-               .join(movies.select("movie_id"), "movie_id", "left_semi"))
+    exclude = seen.select(F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"))
+    if users is not None:
+        exclude = (exclude.join(user_vecs.select("user_id"), "user_id", "left_semi")
+                   .join(movies.select("movie_id"), "movie_id", "left_semi"))
     recs = top_k(user_vecs, movies, n, exclude=exclude, **_bounds(model, users))
     return with_titles(recs, catalog)

@@ -202,13 +202,11 @@ def evaluate_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_rmse_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """RMSE on the 20% split holdout of all clean ratings, minus any pair the
-    sampled training side used."""
+    """RMSE on the 20% split holdout of all clean ratings.  A pair's side depends
+    on the pair alone, so none of them was used to train on the sample."""
     clean = cleaning.rating_triples(_clean(spark, tables_dir))
     holdout = sampling.assign_side(clean).where(F.col("side") == "test")
-    used = _split(spark, tables_dir).where(F.col("side") == "train").select("user_id", "movie_id").distinct()
-    rows = holdout.join(used, ["user_id", "movie_id"], "left_anti")
-    return scoring.evaluate_rmse(rows, _model(spark, tables_dir))
+    return scoring.evaluate_rmse(holdout, _model(spark, tables_dir))
 
 
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -318,11 +316,29 @@ def recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_unseen_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best unseen catalogue movies for every user of the model, written as a table."""
-    users = read_named(spark, tables_dir, "model_user_factors").select(F.col("id").alias("user_id"))
-    recs = _unseen(spark, tables_dir, users)
+    recs = _unseen(spark, tables_dir, None)
     return write_table(recs, _out_dir(spark, tables_dir, "tables/recommendations_unseen_all"))
 
 
+def audit_recommendation_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store every user's list as one row, then turn the stored lists into rows that
+    say whether the user has rated the movie and whether the catalogue lists it."""
+    lists = recommend.nest(recommend.recommend_all_users(_model(spark, tables_dir), config.UNSEEN_LIST_SIZE))
+    stored = write_table(lists, _out_dir(spark, tables_dir, "tables/recommendation_lists"))
+    return recommend.audit(recommend.flatten(stored), history.seen_pairs(_raw(spark, tables_dir)), _catalog(spark, tables_dir))
+
+
+def find_audience(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every catalogue movie, the ten users who would like it most and have not rated it."""
+    return recommend.find_audience(_model(spark, tables_dir), history.seen_rows(_raw(spark, tables_dir)), _catalog(spark, tables_dir))
+
+
+def genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, votes, voters and mean rating of every genre, by each user's latest votes."""
+    clean = cleaning.to_clean_layout(cleaning.valid_rows(_raw(spark, tables_dir)))
+    return history.genre_report(cleaning.latest_votes(clean), _catalog(spark, tables_dir))
+
+
 def recommend_unseen_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unseen lists of requested users with poster, vote and synopsis."""
     return enrich.attach_details(recommend_unseen(spark, tables_dir), _details(spark, tables_dir))
@@ -364,7 +380,7 @@ def build_lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cinerank.streaming.jobs import lookup_cache_table
 
     table = lookup_cache_table(spark, _out_dir(spark, tables_dir, "tables/lookup_cache"))
-    table.append(enrich.successful_fetches(_search_log(spark, tables_dir)), table.next_batch_id())
+    table.append(enrich.newer_fetches(table.read(), _search_log(spark, tables_dir)), table.next_batch_id())
     return table.read()
 
 

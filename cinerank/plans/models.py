@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.sources import model_store
 from cinerank.sources.model_store import FactorModel
@@ -30,6 +31,7 @@ class ModelLocation:
     def load(self, spark: SparkSession) -> FactorModel:
         if self.folder is not None:
             return model_store.load_model(spark, self.folder)
+        self._check_halves(spark)
         return model_store.model_from_tables(read_table(spark, self.user_table, FACTORS),
                                              read_table(spark, self.item_table, FACTORS), self.rank)
 
@@ -40,8 +42,17 @@ class ModelLocation:
             else:
                 model_store.save_model(model, self.folder)
             return
+        stamp = F.lit(uuid.uuid4().hex).alias("saved_as")
         for df, path in ((model.user_factors, self.user_table), (model.item_factors, self.item_table)):
-            df.select("id", "features").write.mode("overwrite").parquet(path)
+            df.select("id", "features", stamp).write.mode("overwrite").parquet(path)
+
+    def _check_halves(self, spark: SparkSession) -> None:
+        """Raise when a save was cut short and left the tables of two models.
+        Both tables of one save bear its stamp; tables from elsewhere have none."""
+        stamps = {row.saved_as for path in (self.user_table, self.item_table)
+                  for row in spark.read.schema("saved_as string").parquet(path).limit(1).collect()}
+        if len(stamps) > 1:
+            raise ValueError(f"{self.user_table} and {self.item_table} belong to different models; train anew")
 
 
 def load_or_train(spark: SparkSession, location: ModelLocation, train, force: bool = False):

@@ -73,10 +73,21 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that serves `path` (local, HDFS or an object store), and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` exists, asked of the file system that serves it (local,
-    HDFS or an object store).  Other failures propagate."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """True when `path` exists.  Other failures propagate."""
+    fs, hpath = _file_system(spark, path)
     return bool(fs.exists(hpath))
+
+
+def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
+    """Bytes in each entry of a folder, by name; none when the folder is absent."""
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
+        return {}
+    return {entry.getPath().getName(): fs.getContentSummary(entry.getPath()).getLength() for entry in fs.listStatus(hpath)}

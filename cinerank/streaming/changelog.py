@@ -4,10 +4,10 @@ Each micro-batch writes only its own rows, to `root/delta/batch=<id>`; writing
 the same batch id again replaces that folder, so a retried micro-batch is
 applied once.  Reading unions the latest snapshot with the deltas of later
 batches and applies the table's reduce function (for example "newest row per
-key").  Every `compact_every` batches the reduced table is written as a new
-snapshot (a `VersionedTable` version named by the last batch it includes), so
-reads stay bounded by the table size plus a few deltas, while a micro-batch
-costs only its own size however large the table grows.
+key").  When the deltas since the last snapshot are as large as the snapshot, the
+reduced table is written as a new one (a `VersionedTable` version named by the
+last batch it includes).  Reads so stay below twice the table's size, and all
+snapshots together cost about as much as the changes themselves.
 
 Rows carry `_batch`, the id of the batch that wrote them (snapshot rows carry
 the snapshot's batch), so reduce functions can prefer later batches.
@@ -19,17 +19,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cinerank.sources.tables import path_exists
+from cinerank.sources.tables import folder_sizes, path_exists
 from cinerank.streaming.versioned import VersionedTable
 
 
 class ChangelogTable:
-    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame],
-                 compact_every: int = 10):
+    def __init__(self, spark: SparkSession, root: str, reduce: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.root = root.rstrip("/")
         self.reduce = reduce
-        self.compact_every = compact_every
         self.snapshots = VersionedTable(spark, f"{self.root}/snapshot")
 
     @property
@@ -38,14 +36,19 @@ class ChangelogTable:
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         rows.write.mode("overwrite").parquet(f"{self._deltas}/batch={batch_id}")
-        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+        committed = self.snapshots.state()
+        since = -1 if committed is None else committed[0]
+        snapshot = folder_sizes(self.spark, f"{self.root}/snapshot").get(f"v={since}", 0)
+        if sum(size for batch, size in self._batches().items() if batch > since) >= snapshot:
             self.compact()
 
+    def _batches(self) -> dict[int, int]:
+        """Bytes of each delta by batch id."""
+        sizes = folder_sizes(self.spark, self._deltas)
+        return {int(name.removeprefix("batch=")): size for name, size in sizes.items() if name.startswith("batch=")}
+
     def next_batch_id(self) -> int:
-        if not path_exists(self.spark, self._deltas):
-            return 0
-        last = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
-        return 0 if last is None else last + 1
+        return max(self._batches(), default=-1) + 1
 
     def _rows(self) -> DataFrame | None:
         st = self.snapshots.state()
@@ -69,10 +72,8 @@ class ChangelogTable:
 
     def compact(self) -> None:
         """Write the reduced table as a snapshot including every delta so far."""
-        if not path_exists(self.spark, self._deltas):
-            return
-        last = self.spark.read.parquet(self._deltas).agg(F.max("batch")).first()[0]
+        last = self.next_batch_id() - 1
         st = self.snapshots.state()
-        if last is None or (st is not None and st[0] >= last):
+        if last < 0 or (st is not None and st[0] >= last):
             return
-        self.snapshots.commit(self.read(), version=int(last))
+        self.snapshots.commit(self.read(), version=last)

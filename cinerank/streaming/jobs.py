@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from cinerank.operators import cleaning, enrich
+from cinerank.operators import cleaning, enrich, history
 from cinerank.plans import serving
 from cinerank.sources import schemas
 from cinerank.sources.model_store import FactorModel
 from cinerank.sources.tables import path_exists
 from cinerank.streaming.changelog import ChangelogTable
 
+MAX_FILES = 1000  # of a micro-batch, so that a long backlog is taken in steps
+
 
 def lookup_cache_table(spark: SparkSession, root: str) -> ChangelogTable:
     return ChangelogTable(spark, root, lambda rows: enrich.newest_per_title(rows.drop("_batch")))
@@ -26,13 +28,12 @@ def latest_votes_table(spark: SparkSession, root: str) -> ChangelogTable:
     return ChangelogTable(spark, root, lambda rows: cleaning.latest_votes(rows.drop("_batch")))
 
 
-def _newest_count(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("_batch", "n_votes")).alias("v"))
-    return best.select("user_id", "movie_id", F.col("v.n_votes").alias("n_votes"))
+def _total_count(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id", "movie_id").agg(F.sum("n_votes").alias("n_votes"))
 
 
 def seen_items_table(spark: SparkSession, root: str) -> ChangelogTable:
-    return ChangelogTable(spark, root, _newest_count)
+    return ChangelogTable(spark, root, _total_count)
 
 
 def _stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> DataFrame:
@@ -47,7 +48,7 @@ def _run(writer, checkpoint: str):
 
 
 def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int = MAX_FILES) -> DataFrame:
     """Validate arriving rating events: invalid rows to `out_dir/quarantine`,
     distinct valid rows appended to `out_dir/ratings`.
 
@@ -91,7 +92,7 @@ def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 
 def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                        max_files: int = 1) -> DataFrame:
+                        max_files: int = MAX_FILES) -> DataFrame:
     """Upsert each micro-batch of successful search responses into the lookup
     cache (newest response per search text wins)."""
     table = lookup_cache_table(spark, out_dir)
@@ -105,7 +106,7 @@ def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, chec
 
 
 def latest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int = MAX_FILES) -> DataFrame:
     """Upsert each micro-batch of valid votes into the latest-vote table."""
     table = latest_votes_table(spark, out_dir)
 
@@ -119,29 +120,26 @@ def latest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 
 def seen_items_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                      max_files: int = 1) -> DataFrame:
+                      max_files: int = MAX_FILES) -> DataFrame:
     """Keep per-pair vote counts current.
 
-    The running counts live in the streaming state store (checkpointed with
-    the query); each micro-batch appends its updated pairs with their new
-    counts, and the newest count per pair wins on read, which makes a retried
-    micro-batch harmless.
+    Each micro-batch appends the counts of its own rows, and reading adds them
+    up, so no state is held between micro-batches and a retried one, which
+    replaces its rows, is counted once.
     """
     table = seen_items_table(spark, out_dir)
-    counts = (_stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
-              .where(F.col("movie_id").isNotNull())
-              .groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n_votes")))
 
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        table.append(updates.select("user_id", "movie_id", "n_votes"), batch_id)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.append(history.seen_items(batch), batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint_dir)
+    _run(_stream(spark, source_dir, schemas.RAW_RATINGS, max_files).writeStream.foreachBatch(merge),
+         checkpoint_dir)
     return table.read()
 
 
 def serve_requests_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           model: FactorModel, catalog: DataFrame, details: DataFrame,
-                          max_files: int = 1) -> DataFrame:
+                          max_files: int = MAX_FILES) -> DataFrame:
     """Answer each micro-batch of requests; answers of micro-batch n go to
     `out_dir/batch=n`, replaced if the micro-batch is re-run.
 

@@ -54,3 +54,16 @@ def test_load_errors_other_than_absence_propagate(spark, scratch):
     spark.range(1).write.parquet(f"{path}/itemFactors")
     with pytest.raises(Exception):
         load_or_train(spark, ModelLocation(folder=path), lambda: pytest.fail("must not train"))
+
+
+def test_halves_of_two_models_are_refused(spark, scratch):
+    location = ModelLocation(user_table=f"{scratch}/users", item_table=f"{scratch}/movies", rank=2)
+    assert not location.exists(spark)
+    location.save(golden.model(spark))
+    assert location.load(spark).user_factors.count() == golden.model(spark).user_factors.count()
+    other = ModelLocation(user_table=f"{scratch}/users", item_table=f"{scratch}/unused", rank=2)
+    other.save(golden.model(spark))  # as if a later save had ended after its first table
+    with pytest.raises(ValueError):
+        location.load(spark)
+    with pytest.raises(FileNotFoundError):
+        ModelLocation(user_table=f"{scratch}/users", item_table=f"{scratch}/none").exists(spark)

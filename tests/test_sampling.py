@@ -55,7 +55,8 @@ def test_latest_votes_merge_equals_one_pass(spark, sf001):
     year = F.year("ingested_at")
     table = None
     for y in range(2016, 2028, 3):
-        table = cleaning.merge_latest_votes(table, rows.where((year >= y) & (year < y + 3)))
+        batch = cleaning.latest_votes(rows.where((year >= y) & (year < y + 3)))
+        table = batch if table is None else cleaning.latest_votes(table.unionByName(batch))
     assert sorted(table.collect()) == sorted(one_pass.collect())
 
 

@@ -112,13 +112,15 @@ def test_changelog_compaction_keeps_results(spark, scratch):
     from cinerank.streaming.jobs import seen_items_table
 
     table = seen_items_table(spark, f"{scratch}/seen")
-    table.compact_every = 2
     schema = "user_id bigint, movie_id bigint, n_votes bigint"
     for batch_id, rows in enumerate([[(1, 10, 1)], [(1, 10, 2), (2, 10, 1)], [(3, 3, 1)], [(1, 10, 5)]]):
         table.append(spark.createDataFrame(rows, schema), batch_id)
         table.append(spark.createDataFrame(rows, schema), batch_id)  # a retried micro-batch
-    assert table.snapshots.state()[0] == 2
-    assert sorted(tuple(r) for r in table.read().collect()) == [(1, 10, 5), (2, 10, 1), (3, 3, 1)]
+    assert table.snapshots.state() is not None and table.next_batch_id() == 4
+    want = [(1, 10, 8), (2, 10, 1), (3, 3, 1)]
+    assert sorted(tuple(r) for r in table.read().collect()) == want
+    table.compact()
+    assert table.snapshots.state()[0] == 3 and sorted(tuple(r) for r in table.read().collect()) == want
 
 
 def test_rerun_micro_batch_writes_once(spark, scratch):
@@ -129,7 +131,8 @@ def test_rerun_micro_batch_writes_once(spark, scratch):
     streaming.ingest_ratings_stream(spark, src, out, ck)
     # Forget that batch 0 committed (as after a crash between writing and
     # committing): the restart runs batch 0 again under the same id.
-    os.remove(f"{ck}/ratings/commits/0")
+    for name in ("0", ".0.crc"):
+        os.remove(f"{ck}/ratings/commits/{name}")
     _append(spark, BATCH_2, schemas.RAW_RATINGS, src)
     got = streaming.ingest_ratings_stream(spark, src, out, ck)
     raw = spark.createDataFrame(BATCH_1 + BATCH_2, schemas.RAW_RATINGS)
