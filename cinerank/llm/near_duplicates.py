@@ -4,13 +4,14 @@ Documents are sets of word shingles.  In each of several independent trees a
 document walks down from the root: the node it stands in chooses one of its
 minwise tokens, and the token's value names the next node.  Similar documents
 mostly choose alike, so they end in the same node; nodes stop branching once
-they are small and are then compared exhaustively.  Nodes that stay large, as
-those of many near copies do, are dealt at random into blocks, anew in each tree.
+they are small and are then compared exhaustively.
 
 Only links that join two components matter for the result.  A first round takes
-from every node the strongest links that hold it together (a spanning forest by
-estimated similarity), a second all links between documents that are still in
-different components.  Every link is confirmed on the full sets.
+the strongest links that hold a node together (a spanning forest by estimated
+similarity); nodes that stay large, as those of many near copies do, are dealt at
+random into blocks for it.  A second round compares all documents of a node that
+are still in different components, a large node as many pairs of blocks.  Every
+link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from cinerank.llm.text import batched, mix, shingles, texts, word_hashes
 TREES = 12  # a pair at similarity 0.8 misses all of them about once in 100,000
 DEPTHS = 3  # nodes lie 2, 3 or 4 tokens deep
 SMALL_NODE = 64
+_BLOCK = 256  # documents of a large node on each side of one comparison
 SIMILAR_PERCENT = 80
 _COORDINATES = 64
 _LIKELY = 0.58  # estimated similarity from which a pair is confirmed
@@ -86,8 +88,8 @@ def _sketch(docs: DataFrame, words: int) -> DataFrame:
 
 
 def _leaves(sketches: DataFrame) -> DataFrame:
-    """(node, doc_id): every document's final node in each tree, where it is not
-    alone.  Large nodes at the last depth are dealt into blocks."""
+    """(node, block, doc_id): every document's final node in each tree, where it is
+    not alone.  Large nodes at the last depth are dealt into blocks."""
     rows = sketches.select("doc_id", F.explode("paths").alias("path")).withColumn("node", F.col("path")[0])
     for depth in range(1, DEPTHS):
         crowded = rows.groupBy("node").count().filter(F.col("count") > SMALL_NODE).select("node", F.lit(True).alias("crowded"))
@@ -96,78 +98,157 @@ def _leaves(sketches: DataFrame) -> DataFrame:
     shared = rows.groupBy("node").count().filter("count > 1")
     blocks = F.ceil(F.col("count") / SMALL_NODE)
     return rows.select("doc_id", "node").join(shared, "node").select(
-        F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("node"), "doc_id")
+        "node", F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("block"), "doc_id")
 
 
-def _likely_links(members: DataFrame, forest: bool) -> DataFrame:
-    """Pairs (a, b) of one node whose sketches agree often enough: those of a
-    spanning forest, or all between different components."""
+def _likely_links(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose sketches agree often enough, those of a spanning forest
+    of each block."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows():
-            for ids, parts, sketches in _groups(batches):
-                if len(ids) < 2:
-                    continue
-                likeness = (sketches[:, None] == sketches[None]).mean(2)
-                pairs = _forest(likeness) if forest else zip(*np.nonzero(np.triu((likeness >= _LIKELY) & (parts[:, None] != parts), 1)))
-                for a, b in pairs:
+            for block in _groups(batches):
+                ids = block["doc_id"].to_numpy()
+                for a, b in _forest(_likeness(block["sketch"]), _LIKELY):
                     yield min(ids[a], ids[b]), max(ids[a], ids[b])
 
         yield from batched(rows(), schema, 10_000)
 
-    placed = members.select("node", "doc_id", "component", "sketch").repartition("node").sortWithinPartitions("node", "doc_id")
-    return placed.mapInArrow(compared, "a long, b long").filter("a != b").distinct()
+    return (
+        members.select("block", "doc_id", "sketch").repartition("block").sortWithinPartitions("block", "doc_id")
+        .mapInArrow(compared, "a long, b long").filter("a != b").distinct()
+    )
 
 
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """(ids, components, sketches) of each run of rows with one node."""
+def _cells(members: DataFrame) -> DataFrame:
+    """(cell, doc_id, component, sketch): the documents of each node that has more
+    than one component, dealt so that any two of different components meet in a
+    cell.  Those of the node's largest component only meet the others."""
+    parts = members.groupBy("node", "component").agg(F.count("*").alias("n"))
+    split = (
+        parts.groupBy("node").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).filter("n > main.n")
+        .select("node", F.col("main.component").alias("main"), F.ceil(F.col("main.n") / _BLOCK).alias("first"),
+                F.ceil((F.col("n") - F.col("main.n")) / _BLOCK).alias("rest"))
+    )
+    dealt = F.xxhash64("doc_id", "node")
+    inside = F.col("component") == F.col("main")
+    side = F.when(inside, F.pmod(dealt, "first")).otherwise(F.col("first") + F.pmod(dealt, "rest"))
+    sides = F.sequence(F.when(inside, F.col("first")).otherwise(F.lit(0)), F.col("first") + F.col("rest") - 1)
+    return (
+        members.join(split, "node").withColumn("side", side).withColumn("other", F.explode(sides)).filter("side != other")
+        .select(F.xxhash64("node", F.least("side", "other"), F.greatest("side", "other")).alias("cell"), "doc_id", "component", "sketch")
+    )
+
+
+def _missing_links(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Confirmed links (a, b) between the components that the documents of one node
+    are in, as many as it takes to join them in each cell."""
+    cell_schema = pa.schema([("cell", pa.int64()), ("doc_id", pa.int64()), ("component", pa.int64())])
+    link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _groups(batches):
+            parts = cell["component"].to_numpy()
+            near = ((_likeness(cell["sketch"]) >= _LIKELY) & (parts[:, None] != parts)).any(1)
+            yield from cell.select([0, 1, 2]).filter(pa.array(near)).cast(cell_schema).to_batches()
+
+    def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows():
+            for cell in _groups(batches):
+                ids, parts = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
+                sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in cell["members"]]
+                sizes, both = np.array([len(members) for members in sets]), common_members(sets)
+                similar = 100 * both >= SIMILAR_PERCENT * (sizes[:, None] + sizes - both)
+                for a, b in _forest(np.where(parts[:, None] == parts, 2, similar), 1):
+                    if parts[a] != parts[b]:
+                        yield ids[a], ids[b]
+
+        yield from batched(rows(), link_schema, 10_000)
+
+    def by_cell(rows: DataFrame) -> DataFrame:
+        return rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
+
+    near = stored(by_cell(_cells(members)).mapInArrow(likely, "cell long, doc_id long, component long"), "near-documents")
+    return by_cell(near.join(_sets(docs, near.select("doc_id").distinct(), words), "doc_id").select("cell", "doc_id", "component", "members")).mapInArrow(
+        linked, "a long, b long").distinct()
+
+
+def common_members(sets: list[np.ndarray]) -> np.ndarray:
+    """How many members each two of the sets have in common; those of one set with
+    itself are not counted in full."""
+    owner = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    owner, column = owner[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    both = np.zeros((len(sets), len(sets)), np.int64)
+    for first in range(0, int(shared.sum()), 4096):
+        low, high = np.searchsorted(column, [first, first + 4096])
+        holds = np.zeros((len(sets), 4096), bool)
+        holds[owner[low:high], column[low:high] - first] = True
+        bits = np.packbits(holds, 1).view(np.uint64)
+        for k, row in enumerate(bits):
+            both[k] += np.bitwise_count(bits & row).sum(1, dtype=np.int64)
+    return both
+
+
+def _likeness(sketches: pa.ChunkedArray) -> np.ndarray:
+    """The share of places at which each two sketches agree."""
+    data = np.frombuffer(b"".join(sketches.to_pylist()), np.uint8).reshape(len(sketches), _COORDINATES)
+    return (data[:, None] == data).mean(2)
+
+
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Each run of rows with one value in the first column."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        nodes = batch.column(0).to_numpy()
-        edges = np.flatnonzero(np.diff(nodes)) + 1
-        if held and held[-1].column(0)[-1].as_py() != int(nodes[0]):
-            yield _group(held)
+        keys = batch.column(0).to_numpy()
+        edges = np.flatnonzero(np.diff(keys)) + 1
+        if held and held[-1].column(0)[-1].as_py() != int(keys[0]):
+            yield pa.Table.from_batches(held)
             held = []
-        for first, last in zip([0, *edges], [*edges, len(nodes)]):
+        for first, last in zip([0, *edges], [*edges, len(keys)]):
             held.append(batch.slice(first, last - first))
-            if last < len(nodes):
-                yield _group(held)
+            if last < len(keys):
+                yield pa.Table.from_batches(held)
                 held = []
     if held:
-        yield _group(held)
+        yield pa.Table.from_batches(held)
 
 
-def _group(parts: list[pa.RecordBatch]) -> tuple:
-    ids, components = (np.concatenate([part.column(k).to_numpy() for part in parts]) for k in (1, 2))
-    data = b"".join(value.as_py() for part in parts for value in part.column(3))
-    return ids, components, np.frombuffer(data, np.uint8).reshape(len(ids), _COORDINATES)
-
-
-def _forest(likeness: np.ndarray) -> Iterator[tuple[int, int]]:
-    """The strongest likely links that connect as much as all likely links do."""
+def _forest(likeness: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
+    """The strongest links of at least `least` that connect as much as all such links do."""
     left = np.ones(len(likeness), bool)
     best, source = np.full(len(likeness), -1.0), np.zeros(len(likeness), np.int64)
     for _ in range(len(likeness)):
         k = int(np.where(left, best, -2.0).argmax())
-        if best[k] >= _LIKELY:
+        if best[k] >= least:
             yield int(source[k]), k
         left[k] = False
         closer = likeness[k] > best
         best[closer], source[closer] = likeness[k][closer], k
 
 
-def _confirmed(links: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The links whose full shingle sets are similar enough."""
-    links = stored(links, "candidate-links")
-    ids = links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct()
+def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(doc_id, members): the shingle sets of the documents named by `ids`."""
     schema = pa.schema([("doc_id", pa.int64()), ("members", pa.binary())])
 
     def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from batched(((doc_id, shingle_set(data, words).tobytes()) for doc_id, data in texts(batches)), schema, 512)
 
+    named = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
+    return stored(named.mapInArrow(members, "doc_id long, members binary"), "shingle-sets")
+
+
+def _confirmed(links: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """The links whose full shingle sets are similar enough."""
+    links = stored(links, "candidate-links")
+    sets = _sets(docs, links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct(), words)
+
     def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -177,7 +258,6 @@ def _confirmed(links: DataFrame, docs: DataFrame, words: int) -> DataFrame:
                 keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
             yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
 
-    sets = stored(docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").mapInArrow(members, "doc_id long, members binary"), "shingle-sets")
     return (
         links.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a")
         .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
@@ -199,12 +279,10 @@ def find_groups(docs: DataFrame, words: int = 5) -> DataFrame:
         sketches.dropna(subset=["set_key"]).groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropna(subset=["set_key"])
     members = stored(_leaves(firsts).join(firsts.select("doc_id", "sketch"), "doc_id"), "nodes")
-    links = stored(_confirmed(_likely_links(members.withColumn("component", F.col("doc_id")), forest=True), docs, words), "confirmed-links")
+    links = stored(_confirmed(_likely_links(members), docs, words), "confirmed-links")
     found = connected_components(links)
     labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    split = labelled.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    more = _confirmed(_likely_links(labelled.join(split.select("node"), "node"), forest=False), docs, words)
-    found = stored(connected_components(links.union(more)), "components")
+    found = stored(connected_components(links.union(_missing_links(labelled, docs, words))), "components")
     repeated = copies.filter("n > 1").select("set_key", "first")
     return (
         sketches.select("doc_id", "n_shingles", "set_key").join(repeated, "set_key", "left")

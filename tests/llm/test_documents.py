@@ -49,6 +49,16 @@ def test_near_duplicate_groups(docs, words):
     assert got == {k: (len(sets[k]), component[k], component[k] == k) for k in sets}
 
 
+def test_near_copies_of_one_text_that_differ_from_each_other(spark):
+    base, pick = prose(20, 200).split(), random.Random(21)
+    texts = [base] + [list(base) for _ in range(1500)]
+    for k, copy in enumerate(texts[1:]):
+        for at in pick.sample(range(5, 195, 5), 3):  # 0.86 similar to the base, mostly 0.73 to each other
+            copy[at] = f"w{k}"
+    rows = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    assert [row.doc_id for row in near_duplicates.find_groups(rows).filter("kept").collect()] == [0]
+
+
 def test_repeated_bytes(docs):
     texts = {row.doc_id: (row.text or "").encode() for row in docs.collect()}
     times = Counter(text[k : k + 200] for text in texts.values() for k in range(len(text) - 199))
