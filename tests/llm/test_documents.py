@@ -94,6 +94,20 @@ def test_shared_passages(docs):
     assert [after[k] for k in range(13, 23)] == [before[k] for k in range(13, 23)]
 
 
+def test_shared_passage_with_a_phrase_that_stands_elsewhere_too():
+    passage, rest = prose(30, 60).split(), prose(31, 400).split()
+    other = [*passage[27:33], *rest, *passage, *rest[:50], *passage[25:32]]
+    near = [*passage[:20], "zz", *passage[20:]]
+
+    def found(words, others):
+        x, y = (np.array([hash(tuple(part[k : k + 5])) for k in range(len(part) - 4)], np.int64).view(np.uint64) for part in (words, others))
+        return passages.shared_passages(x, y)
+
+    assert found([*prose(32, 40).split(), *passage, *prose(33, 40).split()], other) == [(40, 100)]
+    assert found(near, other) == [(0, 61)]
+    assert found(passage, [*passage[:30], *rest, *passage[30:]]) == []
+
+
 def test_benchmark_questions(spark, docs):
     question = "If Anna has 12 apples and gives Tom 5 apples each day for 3 weeks then how many apples does Anna have"  # made up
     texts = [question, "Well, " + question.replace("Anna", "Maria").replace("12", "40") + ". Good.", question.replace("does Anna", "does Peter"), prose(8, 50), None, ""]
