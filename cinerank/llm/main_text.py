@@ -6,7 +6,8 @@ characters.  The second gives each undecided block the label of its nearest
 decided neighbours; beyond the first and last block lies other content.
 What the markup itself names as something else (menus,
 page headers and footers, sidebars, forms, notices, adverts, comments) never
-becomes a block, and a page that marks its article up has no other content.
+becomes a block, unless it wraps most of the page's prose, and a page that marks
+its article up has no other content.
 """
 
 from __future__ import annotations
@@ -66,6 +67,50 @@ def _names_other(tag: str, attributes: str, in_article: bool) -> bool:
     return not _OTHER_NAMES.isdisjoint(re.split(r"[^a-z]+", words))
 
 
+def _wrappers(page: str, tokens: list[re.Match], closes: dict[int, int]) -> set[int]:
+    """Opening tags that are named as something else but hold the page's content:
+    articles named for a part of theirs, and elements with more stop words than all
+    that stands outside such elements.  One whose class or id is just a listed word,
+    such as "comments", is what it says unless the only article is in it."""
+    articles = [k for k, token in enumerate(tokens) if (token[3] or "").lower() in ("article", "main") and not token[2]]
+    found, named = set(), {}  # named: opening tag -> whether its name is plain
+    for k in sorted(closes):
+        tag, attributes = tokens[k][3].lower(), tokens[k][4]
+        if not _names_other(tag, attributes, False):
+            continue
+        plain = any(not _OTHER_NAMES.isdisjoint(part.lower().split()) for names in _NAMED.findall(attributes) for part in names)
+        if tag == "article" and not plain:
+            found.add(k)
+        else:
+            named[k] = plain or tag == "header" or (tag in _OTHER and tag not in ("form", "fieldset"))
+    if not named:
+        return found
+    stops, at = [0], 0
+    for token in tokens:
+        stops.append(stops[-1] + sum(word in STOP_WORDS for word in page[at : token.start()].lower().split()))
+        at = token.end()
+    total = stops[-1] + sum(word in STOP_WORDS for word in page[at:].lower().split())
+
+    def held(k: int) -> int:
+        return stops[closes[k] + 1] - stops[k + 1]
+
+    while True:
+        outer, last = [], -1
+        for k in named:
+            if k > last and k not in found:
+                outer.append(k)
+                last = closes[k]
+        free = any(not any(k <= article <= closes[k] for k in outer) for article in articles)
+        able = [
+            k for k in outer if not named[k] or (
+                not free and tokens[k][3].lower() not in _OTHER | {"header"} and any(k <= article <= closes[k] for article in articles))
+        ]
+        most = max(able, key=lambda k: (not named[k], held(k)), default=None)
+        if most is None or held(most) <= total - sum(map(held, outer)):
+            return found
+        found.add(most)
+
+
 def blocks(page: str) -> list[Block]:
     """The page's blocks in order; those of its article alone if it has one."""
     tokens = list(_TOKEN.finditer(page))
@@ -79,6 +124,7 @@ def blocks(page: str) -> list[Block]:
             opened.setdefault(tag, []).append(k)
         elif opened.get(tag):
             closes[opened[tag].pop()] = k
+    wrappers = _wrappers(page, tokens, closes)
     found: list[tuple[bool, Block]] = []
     pieces: list[str] = []
     linked, links, heading, at, skip_to, article_to = 0, 0, False, 0, -1, -1
@@ -112,7 +158,7 @@ def blocks(page: str) -> list[Block]:
         links, heading = 0, tag in ("h1", "h2", "h3", "h4", "h5", "h6") and not closing
         if closing or tag in _VOID:
             continue
-        if _names_other(tag, token[4], k <= article_to):
+        if k not in wrappers and _names_other(tag, token[4], k <= article_to):
             skip_to = max(skip_to, closes.get(k, -1))
         elif tag in ("article", "main"):
             article_to = max(article_to, closes.get(k, len(tokens)))

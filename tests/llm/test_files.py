@@ -102,6 +102,22 @@ def test_main_text(page, text):  # made-up pages
     assert main_text.main_text(page) == text
 
 
+def test_main_text_inside_elements_named_as_something_else():  # made-up pages
+    body = "<p>This is the story of a man who was at the sea with all of his friends, and of what they had to do there.</p>" * 3
+    text = " ".join([body[3 : body.index("</p>")]] * 3)
+    menu = "<div class='sidebar'><a href='/'>Home</a> <a href='/b'>All of the news</a></div>"
+    comments = f"<div id='comments' class='comments-area'><article class='comment-body'>{body * 3}</article></div>"
+    for page in (
+        f"<div class='content-sidebar-wrap'><article>{body}</article>{menu}</div>{comments}",
+        f"{menu}<article class='post has-comments'>{body}</article>{comments}",
+        f"{menu}<form action='/'><div>{body}</div>{menu}</form>",
+        f"<div class='search-page'><div class='widget-area'>{body}</div></div>{menu}",
+        f"<div>{body}</div>{menu}<form><label>Search all of the pages</label></form>",
+        f"<article>{body}</article>{comments}",
+    ):
+        assert main_text.main_text(f"<html><body>{page}</body></html>") == text, page
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>a", "x")], "page_id long, url string, html string, text string")
     assert sorted(row.text for row in main_text.extract(pages).collect()) == ["", "a"]
