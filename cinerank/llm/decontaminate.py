@@ -2,7 +2,9 @@
 
 Texts become templates: numbers, units after numbers and names give way to typed
 placeholders, and case and punctuation go.  Windows of eight template words are
-hashed and joined with those of the benchmark.  Where a window has placeholders,
+hashed and joined with those of the benchmark.  A shorter question is one window of
+its own length, and begins with its first word as it is, since a capital there
+depends on what stands before it.  Where a window has placeholders,
 the values behind them must correspond: one value of the question always to the
 same value of the document, and different ones to different ones.
 
@@ -41,14 +43,27 @@ def marked_words(text: Column) -> Column:
     return F.split(marked_text(text), r"\s+")
 
 
-def _windows(texts: DataFrame) -> DataFrame:
-    """(id, at, hash) of each window of the template, from (id, text)."""
-    template = F.split(F.regexp_replace(marked_text(F.col("text")), r"([\x01-\x03])\S*", "$1"), r"\s+")
-    hashes = F.transform(F.sequence(F.lit(1), F.size("template") - WINDOW + 1), lambda k: F.xxhash64(F.slice("template", k, WINDOW)))
+def _windows(texts: DataFrame, shorter: list[int]) -> DataFrame:
+    """(id, at, hash) of each window of the template, from (id, text), and of each
+    window of the `shorter` lengths."""
+    marked = marked_text(F.col("text"))
+    template = F.split(F.regexp_replace(marked, r"([\x01-\x03])\S*", "$1"), r"\s+")
+    parts = [F.transform(template, lambda word: F.xxhash64(word)).alias("template")]
+    if shorter:
+        parts.append(F.transform(F.split(F.regexp_replace(marked, r"[\x01-\x03]", ""), r"\s+"), lambda word: F.xxhash64(word)).alias("words"))
+
+    def hashes(width: int) -> Column:
+        starts = F.slice(F.sequence(F.lit(1), F.size("template")), F.lit(1), F.greatest(F.size("template") - width + 1, F.lit(0)))
+        return F.transform(starts, lambda k: F.struct(F.lit(width).alias("width"), (k - 1).alias("at"), (
+            F.xxhash64(F.slice("template", k, width)) if width == WINDOW
+            else F.xxhash64(F.element_at("words", k), F.slice("template", k + 1, width - 1))).alias("hash")))
+
     return (
         # Exploding an array of one keeps the template from being worked out again wherever it is used.
-        texts.select("id", F.explode(F.array(F.transform(template, lambda word: F.xxhash64(word)))).alias("template"))
-        .filter(F.size("template") >= WINDOW).select("id", F.posexplode(hashes).alias("at", "hash"))
+        texts.select("id", F.explode(F.array(F.struct(*parts))).alias("parts")).select("id", "parts.*")
+        .filter(F.size("template") >= min([WINDOW, *shorter]))
+        .select("id", F.size("template").alias("n_words"), F.explode(F.concat(*map(hashes, [WINDOW, *shorter]))).alias("window"))
+        .select("id", "n_words", "window.*")
     )
 
 
@@ -56,17 +71,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, share): documents that hold at least half of the windows
     of a benchmark item, and the share they hold.
 
-    Null texts, and items of fewer than eight words, match nothing; so do rows
-    without an id.  Rows that repeat an id count as one text each time they are
+    Null texts and texts without words match nothing; so do rows without an id.  Rows that repeat an id count as one text each time they are
     looked at, so their findings are joined in one row.
     """
     docs = docs.select(F.col("doc_id").alias("id"), "text").dropna()
     items = benchmark.select(F.col("item_id").alias("id"), "text").dropna()
-    item_windows = stored(_windows(items), "benchmark-windows")
+    items = items.filter(marked_text(F.col("text")) != "")
+    own_width = F.col("width") == F.least("n_words", F.lit(WINDOW))
+    item_windows = stored(_windows(items, list(range(1, WINDOW))).filter(own_width), "benchmark-windows")
+    shorter = sorted(row.width for row in item_windows.filter(F.col("width") < WINDOW).select("width").distinct().collect())
     wanted = checked_broadcast(item_windows.select(F.col("id").alias("item_id"), F.col("at").alias("item_at"), "hash"), row_bytes=64)
     # Windows that lie equally far apart in both texts belong to one occurrence.
     found = stored(
-        _windows(docs).join(wanted, "hash").groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
+        _windows(docs, shorter).join(wanted, "hash").groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
         .agg(F.collect_set("item_at").alias("places")), "benchmark-hits")
 
     def words(texts: DataFrame, name: str) -> DataFrame:

@@ -117,6 +117,14 @@ def test_benchmark_questions(spark, docs):
     assert decontaminate.find_leaks(docs, items).count() == decontaminate.find_leaks(rows.limit(0), items).count() == 0
 
 
+def test_short_benchmark_questions(spark):
+    texts = ["We asked What is the capital of France? Nobody knew.", "What is the capital of Spain", "The capital of France is large.", "Why?", "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "Why"), (3, ""), (4, "?!"), (5, "12")], "item_id long, text string")
+    found = decontaminate.find_leaks(rows, items).collect()
+    assert sorted((row.doc_id, row.item_id, row.share) for row in found) == [(0, 1, 1.0), (1, 1, 1.0), (3, 2, 1.0)]
+
+
 def test_quality(spark):
     good = [prose(k, 120) for k in range(60)]
     bad = [" ".join(word + "$$$" for word in prose(k, 120).split()) for k in range(60, 120)]
