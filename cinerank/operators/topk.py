@@ -39,7 +39,7 @@ _CHUNK = 256
 # partitions (up to this many) instead of being packed by size.
 MAX_SCORING_PARTITIONS = 100_000
 
-_OUT = "user_id bigint, movie_id bigint, score float, rank int, k int"
+_OUT = "user_id bigint, movie_id bigint, score {}, rank int, k int"
 _EMPTY = pd.DataFrame({"user_id": pd.Series([], dtype="int64"), "movie_id": pd.Series([], dtype="int64"),
                        "score": pd.Series([], dtype="float32"), "rank": pd.Series([], dtype="int32"),
                        "k": pd.Series([], dtype="int32")})
@@ -49,8 +49,9 @@ def _matrix(features: pd.Series) -> np.ndarray:
     return np.vstack(features.to_numpy()).astype(np.float64)
 
 
-def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Best k movies per user of one (user block, movie block) group.
+def _rank_block(pdf: pd.DataFrame, number=np.float32) -> pd.DataFrame:
+    """Best k movies per user of one (user block, movie block) group, by scores
+    rounded to `number`.
 
     Rows of kind 0 are users (a = user id, k), kind 1 movies (a = movie id),
     kind 2 a user's excluded movies of this movie block (a = user id,
@@ -89,12 +90,12 @@ def _rank_block(pdf: pd.DataFrame) -> pd.DataFrame:
         kmax = int(kc.max()) if len(kc) else 0
         if kmax <= 0:
             continue
-        scores = (U[lo:hi] @ Vt).astype(np.float32)
+        scores = (U[lo:hi] @ Vt).astype(number)
         valid = np.ones(scores.shape, dtype=bool)
         if ex_rows is not None:
             a, b = np.searchsorted(ex_rows, [lo, hi])
             valid[ex_rows[a:b] - lo, ex_cols[a:b]] = False
-        masked = np.where(valid, scores, np.float32(-np.inf))
+        masked = np.where(valid, scores, number(-np.inf))
         if kmax < n_movies:
             threshold = np.partition(masked, n_movies - kmax, axis=1)[:, n_movies - kmax]
             cand = (masked >= threshold[:, None]) & valid
@@ -122,7 +123,7 @@ def _block_of(c, n: int):
 
 def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame | None = None,
           user_block: int = USER_BLOCK, movie_block: int = MOVIE_BLOCK,
-          max_users: int | None = None, max_movies: int | None = None) -> DataFrame:
+          max_users: int | None = None, max_movies: int | None = None, score_type: str = "float") -> DataFrame:
     """Best `k` movies per user by dot product, excluding `exclude` pairs.
 
     users:   user_id, features[, k]   one row per user; a `k` column overrides `k`
@@ -132,13 +133,14 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
     1..n without gaps (n = min(k, available movies)).
 
     `max_users` and `max_movies` are upper bounds of the row counts, used only
-    to size the blocks; when absent the inputs are counted.
+    to size the blocks; when absent the inputs are counted.  `score_type` is the
+    type of vectors and scores, float or double.
     """
     spark = users.sparkSession
     n_users = users.count() if max_users is None else max_users
     n_movies = movies.count() if max_movies is None else max_movies
     if n_users == 0 or n_movies == 0:
-        return spark.createDataFrame([], "user_id bigint, rank int, movie_id bigint, score float")
+        return spark.createDataFrame([], f"user_id bigint, rank int, movie_id bigint, score {score_type}")
     n_mb = max(1, math.ceil(n_movies / movie_block))
     wanted_groups = 2 * spark.sparkContext.defaultParallelism
     n_ub = max(math.ceil(n_users / user_block), math.ceil(wanted_groups / n_mb))
@@ -146,17 +148,17 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
 
     k_col = F.col("k").cast("int") if "k" in users.columns else F.lit(int(k))
     no_ids = F.lit(None).cast("array<bigint>")
-    no_vec = F.lit(None).cast("array<float>")
+    no_vec = F.lit(None).cast(f"array<{score_type}>")
     user_rows = users.select(
         _block_of(F.col("user_id"), n_ub).alias("ub"),
         F.explode(F.sequence(F.lit(0), F.lit(n_mb - 1))).alias("mb"),
         F.lit(0).cast("tinyint").alias("kind"), F.col("user_id").cast("bigint").alias("a"),
-        F.col("features").cast("array<float>").alias("features"), k_col.alias("k"), no_ids.alias("seen"))
+        F.col("features").cast(f"array<{score_type}>").alias("features"), k_col.alias("k"), no_ids.alias("seen"))
     movie_rows = movies.select(
         F.explode(F.sequence(F.lit(0), F.lit(n_ub - 1))).alias("ub"),
         _block_of(F.col("movie_id"), n_mb).alias("mb"),
         F.lit(1).cast("tinyint").alias("kind"), F.col("movie_id").cast("bigint").alias("a"),
-        F.col("features").cast("array<float>").alias("features"), F.lit(None).cast("int").alias("k"),
+        F.col("features").cast(f"array<{score_type}>").alias("features"), F.lit(None).cast("int").alias("k"),
         no_ids.alias("seen"))
     rows = user_rows.unionByName(movie_rows)
     if exclude is not None:
@@ -171,9 +173,10 @@ def top_k(users: DataFrame, movies: DataFrame, k: int = 10, exclude: DataFrame |
             "ub", "mb", F.lit(2).cast("tinyint").alias("kind"), "a", no_vec.alias("features"),
             F.lit(None).cast("int").alias("k"), "seen"))
 
+    number = {"float": np.float32, "double": np.float64}[score_type]
     partitions = min(n_ub * n_mb, MAX_SCORING_PARTITIONS)
     ranked = (rows.repartition(partitions, "ub", "mb")
-              .groupBy("ub", "mb").applyInPandas(_rank_block, schema=_OUT))
+              .groupBy("ub", "mb").applyInPandas(lambda pdf: _rank_block(pdf, number), schema=_OUT.format(score_type)))
     if n_mb > 1:
         w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("movie_id").asc())
         ranked = ranked.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.col("k"))

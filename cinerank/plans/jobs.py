@@ -11,17 +11,19 @@ working folder (see `sources.workspace`) and return the rows read back.
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank import config
-from cinerank.operators import cleaning, enrich, history, recommend, sampling, scoring, training
+from cinerank.operators import cleaning, enrich, history, ranking, recommend, sampling, scoring, similar, training
 from cinerank.operators import requests as req
-from cinerank.plans import serving
+from cinerank.plans import releases, serving
 from cinerank.plans import training as train_plans
 from cinerank.plans.models import ModelLocation, load_or_train as reuse_or_train, model_summary
 from cinerank.sources import model_store, workspace
-from cinerank.sources.tables import read_named, table_path, write_table
+from cinerank.sources.tables import path_exists, read_named, table_path, write_table
 
 
 # ---------------------------------------------------------------- inputs
@@ -67,11 +69,14 @@ def _details(spark, d):
     return enrich.parse_details(enrich.lookup_cache(_search_log(spark, d)))
 
 
-# The training jobs draw rows independently (Spark's Bernoulli sample and
-# random split): the guest account repeats single (user, movie) pairs hundreds
-# of times, so a pair-keyed sample would vary far more than 5% of rows should.
+# The training jobs draw every row on its own: the guest account repeats single
+# (user, movie) pairs hundreds of times, so a pair-keyed sample would vary far more
+# than 5% of rows should.
 TRAINING_SAMPLE = "random"
 
+# When the saved model in model_user_factors and model_item_factors was trained.
+SAVED_MODEL_MADE = datetime(2025, 1, 1, tzinfo=timezone.utc)
+
 
 def _out_dir(spark, d, name) -> str:
     """Stable output folder of a job for one input folder."""
@@ -125,7 +130,7 @@ def sample_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_ratings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spark's Bernoulli 5% sample of clean ratings (seed 42); rows vary with partitioning."""
+    """A 5% sample in which each clean rating stands or falls alone (seed 42)."""
     return sampling.sample_ratings_random(_clean(spark, tables_dir))
 
 
@@ -135,7 +140,7 @@ def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def split_ratings_random(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spark's random 80/20 split of the random sample, labelled by side."""
+    """That sample with a side for each row, train for four in five, at random."""
     return sampling.split_ratings_random(_clean(spark, tables_dir))
 
 
@@ -215,6 +220,19 @@ def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.holdout_predictions(test, _model(spark, tables_dir))
 
 
+def evaluate_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many movies that users liked on the test side of all clean ratings are
+    among the ten best unseen ones that the saved model lists for them."""
+    model = _model(spark, tables_dir)
+    votes = sampling.assign_side(cleaning.valid_rows(_raw(spark, tables_dir)))
+    known = model.user_factors.select(F.col("id").alias("user_id"))
+    liked = ranking.liked_movies(votes.where(F.col("side") == "test")).join(known, "user_id", "left_semi")
+    liked = write_table(liked, workspace.fresh_dir(spark, "liked-movies"))
+    seen = history.seen_rows(votes.where(F.col("side") == "train"))
+    lists = recommend.recommend_unseen(model, liked.select("user_id").distinct(), seen, _catalog(spark, tables_dir), 10)
+    return ranking.evaluate_lists(lists, liked, 10)
+
+
 # ---------------------------------------------------------------- model lifecycle
 
 def load_or_train(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,6 +288,20 @@ def als_fit_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     return train_plans.fit_and_save(spark, _clean(spark, tables_dir), location).factor_rows()
 
 
+def tune_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit six settings of rank and regularisation on the 80% hash split, compare them
+    on the rest and save the best."""
+    location = ModelLocation(folder=_out_dir(spark, tables_dir, "models/tuned"))
+    return train_plans.tune(spark, _raw(spark, tables_dir), location)
+
+
+def promote_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retrain, compare with the saved model on votes cast since it was made, and
+    release the new model only if it is better."""
+    return releases.promote(spark, _raw(spark, tables_dir), _model(spark, tables_dir),
+                            workspace.fresh_dir(spark, "models/releases"), SAVED_MODEL_MADE)
+
+
 def als_user_solve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every user's vector solved against the saved movie vectors (one ALS half-step)."""
     return training.solve_user_vectors(_clean(spark, tables_dir), read_named(spark, tables_dir, "model_item_factors"))
@@ -314,6 +346,25 @@ def recommend_unseen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _unseen(spark, tables_dir, _requested_users(spark, tables_dir))
 
 
+def recommend_new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten best unseen catalogue movies for every user who voted but is missing from
+    the saved model; their vectors are solved against its movie vectors."""
+    model = _model(spark, tables_dir)
+    new = _clean(spark, tables_dir).join(model.user_factors.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    vectors = training.solve_user_vectors(new, model.item_factors).select(F.col("user_id").alias("id"), "features")
+    extended = replace(model, user_factors=write_table(vectors, workspace.fresh_dir(spark, "new-user-vectors")))
+    users = extended.user_factors.select(F.col("id").cast("bigint").alias("user_id"))
+    lists = recommend.recommend_unseen(extended, users, history.seen_rows(_raw(spark, tables_dir)), _catalog(spark, tables_dir),
+                                       config.UNSEEN_LIST_SIZE)
+    return lists.withColumn("user_id", F.col("user_id").cast("int"))
+
+
+def similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten movies most like each catalogue movie, by the angle between vectors."""
+    catalog = _catalog(spark, tables_dir)
+    return similar.similar_movies(recommend.candidate_movies(_model(spark, tables_dir), catalog), catalog, 10)
+
+
 def recommend_unseen_all_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten best unseen catalogue movies for every user of the model, written as a table."""
     recs = _unseen(spark, tables_dir, None)
@@ -376,12 +427,12 @@ def search_title(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert the newest successful response per search text into the cache."""
-    from cinerank.streaming.jobs import lookup_cache_table
-
-    table = lookup_cache_table(spark, _out_dir(spark, tables_dir, "tables/lookup_cache"))
-    table.append(enrich.newer_fetches(table.read(), _search_log(spark, tables_dir)), table.next_batch_id())
-    return table.read()
+    """Add the newest successful response per search text to the cache, where it is
+    newer than the cached one.  Reading takes each text's newest row."""
+    path = _out_dir(spark, tables_dir, "tables/lookup_cache")
+    cached = enrich.newest_per_title(spark.read.parquet(path)) if path_exists(spark, path) else None
+    enrich.newer_fetches(cached, _search_log(spark, tables_dir)).write.mode("append").parquet(path)
+    return enrich.newest_per_title(spark.read.parquet(path))
 
 
 def parse_details(spark: SparkSession, tables_dir: str) -> DataFrame:

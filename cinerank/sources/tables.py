@@ -1,15 +1,14 @@
 """Readers and writers for the recommender's tables.
 
 Readers take a path and a format and always apply a declared schema.  Parquet
-is the default; CSV is read with a header and with `"` as the escape character
-so that quoted titles holding commas and doubled quotes stay in one column.
+is the default; CSV columns are found by header name (see `csv_files`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.sources import schemas
+from cinerank.sources import csv_files, schemas
 
 TABLES = {
     "movie_ratings": schemas.RAW_RATINGS,
@@ -22,16 +21,13 @@ TABLES = {
 
 
 def read_table(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
-    """Read one table with a declared schema.  CSV columns are found by their
-    header names, in any order; values that do not fit their type are null."""
+    """Read one table with a declared schema.  CSV values that do not fit their
+    type are null."""
     reader = spark.read.schema(schema)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        found = spark.read.csv(path, header=True, quote='"', escape='"', multiLine=False)
-        if missing := [name for name in schema.fieldNames() if name not in found.columns]:
-            raise ValueError(f"{path} has no column {', '.join(missing)}")
-        return found.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema))
+        return csv_files.read(spark, path, schema)
     if fmt == "json":
         return reader.json(path)
     raise ValueError(f"unsupported format: {fmt}")
@@ -85,9 +81,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def folder_sizes(spark: SparkSession, path: str) -> dict[str, int]:
-    """Bytes in each entry of a folder, by name; none when the folder is absent."""
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """The names of a folder's entries; none when the folder is absent."""
     fs, hpath = _file_system(spark, path)
-    if not fs.exists(hpath):
-        return {}
-    return {entry.getPath().getName(): fs.getContentSummary(entry.getPath()).getLength() for entry in fs.listStatus(hpath)}
+    return [entry.getPath().getName() for entry in fs.listStatus(hpath)] if fs.exists(hpath) else []

@@ -8,6 +8,8 @@ are processed (`availableNow`).  Running it again processes only new files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from cinerank.operators import cleaning, enrich, history
@@ -15,27 +17,10 @@ from cinerank.plans import serving
 from cinerank.sources import schemas
 from cinerank.sources.model_store import FactorModel
 from cinerank.sources.tables import path_exists
-from cinerank.streaming.changelog import ChangelogTable
 
 MAX_FILES = 1000  # of a micro-batch, so that a long backlog is taken in steps
 
 
-def lookup_cache_table(spark: SparkSession, root: str) -> ChangelogTable:
-    return ChangelogTable(spark, root, lambda rows: enrich.newest_per_title(rows.drop("_batch")))
-
-
-def latest_votes_table(spark: SparkSession, root: str) -> ChangelogTable:
-    return ChangelogTable(spark, root, lambda rows: cleaning.latest_votes(rows.drop("_batch")))
-
-
-def _total_count(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("user_id", "movie_id").agg(F.sum("n_votes").alias("n_votes"))
-
-
-def seen_items_table(spark: SparkSession, root: str) -> ChangelogTable:
-    return ChangelogTable(spark, root, _total_count)
-
-
 def _stream(spark: SparkSession, source_dir: str, schema, max_files: int) -> DataFrame:
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(source_dir)
 
@@ -47,6 +32,19 @@ def _run(writer, checkpoint: str):
         raise query.exception()
 
 
+def _keep_changes(rows: DataFrame, out_dir: str, checkpoint: str, changes: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Write what `changes` makes of each micro-batch to `out_dir/batch=<id>`, which
+    a re-run micro-batch replaces, and return the rows of all of them."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        changes(batch).write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+
+    _run(rows.writeStream.foreachBatch(write), checkpoint)
+    if path_exists(rows.sparkSession, out_dir):
+        return rows.sparkSession.read.parquet(out_dir).drop("batch")
+    return changes(rows.sparkSession.createDataFrame([], rows.schema))
+
+
 def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files: int = MAX_FILES) -> DataFrame:
     """Validate arriving rating events: invalid rows to `out_dir/quarantine`,
@@ -93,48 +91,28 @@ def ingest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, ch
 
 def lookup_cache_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                         max_files: int = MAX_FILES) -> DataFrame:
-    """Upsert each micro-batch of successful search responses into the lookup
-    cache (newest response per search text wins)."""
-    table = lookup_cache_table(spark, out_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.append(enrich.successful_fetches(batch), batch_id)
-
-    _run(_stream(spark, source_dir, schemas.SEARCH_LOG, max_files).writeStream.foreachBatch(merge),
-         checkpoint_dir)
-    return table.read()
+    """The newest successful response per search text.  Each micro-batch adds its own
+    newest ones, and reading takes the newest of them all."""
+    log = _stream(spark, source_dir, schemas.SEARCH_LOG, max_files)
+    return enrich.newest_per_title(_keep_changes(log, out_dir, checkpoint_dir, enrich.lookup_cache))
 
 
 def latest_ratings_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                           max_files: int = MAX_FILES) -> DataFrame:
-    """Upsert each micro-batch of valid votes into the latest-vote table."""
-    table = latest_votes_table(spark, out_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = cleaning.to_clean_layout(cleaning.valid_rows(batch).where(F.col("rated_epoch").isNotNull()))
-        table.append(rows, batch_id)
-
-    _run(_stream(spark, source_dir, schemas.RAW_RATINGS, max_files).writeStream.foreachBatch(merge),
-         checkpoint_dir)
-    return table.read()
+    """The latest valid vote per user and movie: of each micro-batch when it is
+    written, of all when they are read."""
+    raw = _stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
+    return cleaning.latest_votes(_keep_changes(
+        raw, out_dir, checkpoint_dir, lambda batch: cleaning.latest_votes(cleaning.to_clean_layout(cleaning.valid_rows(batch)))))
 
 
 def seen_items_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
                       max_files: int = MAX_FILES) -> DataFrame:
-    """Keep per-pair vote counts current.
-
-    Each micro-batch appends the counts of its own rows, and reading adds them
-    up, so no state is held between micro-batches and a retried one, which
-    replaces its rows, is counted once.
-    """
-    table = seen_items_table(spark, out_dir)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.append(history.seen_items(batch), batch_id)
-
-    _run(_stream(spark, source_dir, schemas.RAW_RATINGS, max_files).writeStream.foreachBatch(merge),
-         checkpoint_dir)
-    return table.read()
+    """Vote counts per user and movie.  Each micro-batch adds the counts of its own
+    rows, and reading sums them, so no state is held between micro-batches."""
+    raw = _stream(spark, source_dir, schemas.RAW_RATINGS, max_files)
+    counts = _keep_changes(raw, out_dir, checkpoint_dir, history.seen_items)
+    return counts.groupBy("user_id", "movie_id").agg(F.sum("n_votes").alias("n_votes"))
 
 
 def serve_requests_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,

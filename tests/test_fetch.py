@@ -59,3 +59,21 @@ def test_http_fetch_builds_request_and_maps_failures(monkeypatch):
 
     monkeypatch.setattr(fetch.urllib.request, "urlopen", refuse)
     assert f("x") == (0, None)
+
+
+def test_failures_that_may_pass_are_asked_for_again(spark):
+    from cinerank.plans import serving
+
+    # made-up service: one text is refused once, one always fails, one is unknown
+    def ask(texts, attempt):
+        def service(text):
+            if text == "Nine Kites" and attempt == 1:
+                return 429, None
+            return {"Glass Road": (500, None), "Harbor": (404, None)}.get(text, (200, '{"results":[{"vote_average":7}]}'))
+
+        return fetch.fetch_search_responses(texts, service, partitions=2)
+
+    movies = spark.createDataFrame([(1, "Nine Kites (1999)"), (2, "Glass Road"), (3, "Harbor"), (4, "Nine Kites"), (5, "Salt")], "movie_id bigint, title string")
+    rows = serving.look_up_details(movies, ask, attempts=3).orderBy("movie_id").collect()
+    assert [(r.movie_id, r.http_status, r.n_attempts, r.vote_label[-1]) for r in rows] == [
+        (1, 200, 2, "7"), (2, 500, 3, "A"), (3, 404, 1, "A"), (4, 200, 2, "7"), (5, 200, 1, "7")]

@@ -82,15 +82,10 @@ def test_lookup_cache_stream_keeps_newest(spark, scratch):
     assert {r.query_title: r.search_id for r in got.collect()} == {"A": 1, "B": 5, "C": 6}
 
 
-def test_batch_upsert_replaces_only_with_newer(spark, scratch):
-    from cinerank.streaming.jobs import lookup_cache_table
-
-    table = lookup_cache_table(spark, f"{scratch}/cache")
-    table.append(enrich.successful_fetches(spark.createDataFrame(FETCHES_1, schemas.SEARCH_LOG)), 0)
-    table.compact()
-    table.append(enrich.successful_fetches(spark.createDataFrame(FETCHES_2, schemas.SEARCH_LOG)), 1)
-    assert {r.query_title: r.search_id for r in table.read().collect()} == {"A": 1, "B": 5, "C": 6}
-    assert table.next_batch_id() == 2
+def test_cache_is_added_to_only_with_newer_fetches(spark):
+    cached = enrich.lookup_cache(spark.createDataFrame(FETCHES_1, schemas.SEARCH_LOG))
+    newer = enrich.newer_fetches(cached, spark.createDataFrame(FETCHES_1 + FETCHES_2, schemas.SEARCH_LOG))
+    assert {r.query_title: r.search_id for r in newer.collect()} == {"B": 5, "C": 6}
 
 
 def test_request_stream_matches_batch(spark, scratch, sf001):
@@ -108,19 +103,24 @@ def test_request_stream_matches_batch(spark, scratch, sf001):
     assert got.where("request_id = 4").count() == 4
 
 
-def test_changelog_compaction_keeps_results(spark, scratch):
-    from cinerank.streaming.jobs import seen_items_table
+def test_a_micro_batch_that_runs_again_is_counted_once(spark, scratch):
+    import os
+
+    src, out, ck = f"{scratch}/src", f"{scratch}/out", f"{scratch}/ck"
+    _append(spark, BATCH_1, schemas.RAW_RATINGS, src)
+    streaming.seen_items_stream(spark, src, out, ck)
+    for name in ("0", ".0.crc"):  # as after a crash between writing and committing
+        os.remove(f"{ck}/commits/{name}")
+    _append(spark, BATCH_2, schemas.RAW_RATINGS, src)
+    got = streaming.seen_items_stream(spark, src, out, ck)
+    raw = spark.createDataFrame(BATCH_1 + BATCH_2, schemas.RAW_RATINGS)
+    assert sorted(got.collect()) == sorted(history.seen_items(raw).collect())
+
 
-    table = seen_items_table(spark, f"{scratch}/seen")
-    schema = "user_id bigint, movie_id bigint, n_votes bigint"
-    for batch_id, rows in enumerate([[(1, 10, 1)], [(1, 10, 2), (2, 10, 1)], [(3, 3, 1)], [(1, 10, 5)]]):
-        table.append(spark.createDataFrame(rows, schema), batch_id)
-        table.append(spark.createDataFrame(rows, schema), batch_id)  # a retried micro-batch
-    assert table.snapshots.state() is not None and table.next_batch_id() == 4
-    want = [(1, 10, 8), (2, 10, 1), (3, 3, 1)]
-    assert sorted(tuple(r) for r in table.read().collect()) == want
-    table.compact()
-    assert table.snapshots.state()[0] == 3 and sorted(tuple(r) for r in table.read().collect()) == want
+def test_streams_without_files_give_empty_tables(spark, scratch):
+    os_dir = f"{scratch}/none"
+    spark.createDataFrame([], schemas.RAW_RATINGS).write.parquet(os_dir)
+    assert streaming.latest_ratings_stream(spark, os_dir, f"{scratch}/a", f"{scratch}/b").count() == 0
 
 
 def test_rerun_micro_batch_writes_once(spark, scratch):
