@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.llm import (
     archives, decontaminate, main_text, near_duplicates, packing, passages,
-    quality_classifier, quality_rules, repeated_bytes, token_files, tokens,
+    quality_classifier, quality_rules, repeated_bytes, token_files, tokens, vector_search,
 )
 from cinerank.sources.workspace import fresh_dir
 
@@ -93,3 +93,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives.write_archive(table(spark, folder, "pages"), home)
     archives.build_index(spark, home)
     return archives.read_captures(spark, home).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all others."""
+    return vector_search.search(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
