@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.llm import (
-    archives, decontaminate, main_text, near_duplicates, packing, passages,
+    archives, decontaminate, divergence, main_text, near_duplicates, packing, passages,
     quality_classifier, quality_rules, repeated_bytes, token_files, tokens, vector_search,
 )
 from cinerank.sources.workspace import fresh_dir
@@ -98,3 +98,9 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 def search_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all others."""
     return vector_search.search(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from those of the others of its language,
+    and the terms that set it apart."""
+    return divergence.audit(table(spark, folder, "documents"))
