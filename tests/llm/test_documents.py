@@ -94,18 +94,39 @@ def test_shared_passages(docs):
     assert [after[k] for k in range(13, 23)] == [before[k] for k in range(13, 23)]
 
 
-def test_shared_passage_with_a_phrase_that_stands_elsewhere_too():
+def test_shared_passage_with_a_phrase_that_stands_elsewhere_too(spark):
     passage, rest = prose(30, 60).split(), prose(31, 400).split()
     other = [*passage[27:33], *rest, *passage, *rest[:50], *passage[25:32]]
     near = [*passage[:20], "zz", *passage[20:]]
 
-    def found(words, others):
-        x, y = (np.array([hash(tuple(part[k : k + 5])) for k in range(len(part) - 4)], np.int64).view(np.uint64) for part in (words, others))
-        return passages.shared_passages(x, y)
-
-    assert found([*prose(32, 40).split(), *passage, *prose(33, 40).split()], other) == [(40, 100)]
-    assert found(near, other) == [(0, 61)]
-    assert found(passage, [*passage[:30], *rest, *passage[30:]]) == []
+    def found(words, others, other_id):
+        docs = spark.createDataFrame([(1, " ".join(words)), (other_id, " ".join(others))], "doc_id long, text string")
+        return [(row.first_word, row.end_word) for row in passages.find_passages(docs).collect() if row.doc_id == 1]
+
+    for other_id in (0, 2):
+        assert found([*prose(32, 40).split(), *passage, *prose(33, 40).split()], other, other_id) == [(40, 100)]
+        assert found(near, other, other_id) == [(0, 61)]
+        assert found(passage, [*passage[:30], *rest, *passage[30:]], other_id) == []
+
+
+def test_every_passage_that_recurs_word_for_word_is_found(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    texts = {row.doc_id: (row.text or "").encode().split() for row in docs.collect()}
+    owners = {}
+    for doc_id, words in texts.items():
+        for k in range(len(words) - 49):
+            owners.setdefault(hash(tuple(words[k : k + 50])), set()).add(doc_id)
+    covered = {doc_id: set() for doc_id in texts}
+    for row in passages.find_passages(docs).collect():
+        assert row.doc_id != row.other_id and row.end_word - row.first_word >= 45
+        covered[row.doc_id].update(range(row.first_word, row.end_word))
+    recurring = 0
+    for doc_id, words in texts.items():
+        for k in range(len(words) - 49):
+            if len(owners[hash(tuple(words[k : k + 50]))]) > 1:
+                recurring += 1
+                assert covered[doc_id].issuperset(range(k, k + 50)), (doc_id, k)
+    assert recurring > 1000
 
 
 def test_benchmark_questions(spark, docs):
