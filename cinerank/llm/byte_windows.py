@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 
 from cinerank._shipping import ship_by_value
@@ -14,20 +12,28 @@ _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _GRAM = 8
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    up, down = (np.full(size + 1, np.uint64(base)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
-    up[0] = down[0] = 1
-    return np.cumprod(up), np.cumprod(down)
+class Powers:
+    """Powers of the base and of its inverse, as many as the longest text so far needs."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, np.uint64)
+
+    def reach(self, size: int) -> None:
+        if len(self.up) <= size:
+            self.up, self.down = (np.full(max(size + 1, 1 << 16), np.uint64(base)) for base in (_BASE, pow(_BASE, -1, 1 << 64)))
+            for powers in (self.up, self.down):
+                powers[0] = 1
+                np.cumprod(powers, out=powers)
 
 
 class Hashed:
     """A text whose byte ranges can be hashed in one step each."""
 
-    def __init__(self, data: bytes):
-        up, self._down = _powers(1 << max(16, len(data).bit_length()))
+    def __init__(self, data: bytes, powers: Powers):
+        powers.reach(len(data))
+        self._down = powers.down
         self._sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_CODES[np.frombuffer(data, np.uint8)] * up[: len(data)], out=self._sums[1:])
+        np.cumsum(_CODES[np.frombuffer(data, np.uint8)] * powers.up[: len(data)], out=self._sums[1:])
 
     def ranges(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])

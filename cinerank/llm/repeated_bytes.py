@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window, functions as F
 
 from cinerank._shipping import ship_by_value
-from cinerank.llm.byte_windows import Hashed, anchors
+from cinerank.llm.byte_windows import Hashed, Powers, anchors
 from cinerank.llm.components import stored
 from cinerank.llm.text import batched, chunks, compressed, texts
 
@@ -42,13 +42,14 @@ def _phrases(docs: DataFrame, window: int) -> DataFrame:
     schema = pa.schema([("shared", pa.int64()), ("reached", pa.int64()), ("spans", pa.binary())])
 
     def parsed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
         for chunk in chunks(texts(batches)):
             keys, spans = [], []
             for doc_id, data in chunk:
                 if doc_id is None or len(data) < window:
                     continue
                 at, first, last = anchors(data, window, lead)
-                hashed = Hashed(data)
+                hashed = Hashed(data, powers)
                 keys.append(np.stack([
                     hashed.ranges(at, at + window - lead + 1),
                     hashed.ranges(np.maximum(first - 1, 0), np.minimum(last + window + 1, len(data))),
@@ -110,9 +111,10 @@ def _windows(packed: DataFrame, window: int) -> DataFrame:
     schema = pa.schema([("hash", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32())])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
         for doc_id, data, (first, last) in _unpack(batches):
             starts = np.unique(np.concatenate([np.arange(low, high + 1) for low, high in zip(first, last)]))
-            hashes = Hashed(data).ranges(starts, starts + window).view(np.int64)
+            hashes = Hashed(data, powers).ranges(starts, starts + window).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(starts), doc_id)), pa.array(starts.astype(np.int32))], schema=schema)
 
     return (

@@ -9,6 +9,8 @@ work.  Texts that may hold special tokens are encoded as a whole.
 from __future__ import annotations
 
 import os
+import re
+import unicodedata
 from collections.abc import Iterable, Iterator
 from itertools import chain, islice
 
@@ -23,6 +25,10 @@ from cinerank.llm.text import chunks, texts
 END_ID = 2
 _TAILS = b".,!?;:*#$%&|"
 _REMEMBERED = 1_200_000  # words, about 150 MB
+_ENDS = re.compile(rb"([.,!?;:*#$%&|](?<=[a-z0-9].)[.,!?;:*#$%&|]*)(?=\s|\Z)")
+# The model spells bytes as characters: printable ones as themselves, the others from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_SPELT = dict(zip((code for code in range(256) if code not in _PRINTABLE), range(256, 512)))
 
 
 class _Places(dict):
@@ -58,7 +64,8 @@ class WordTokenizer:
         known = len(self._places)
         found = []
         for data in texts:
-            words = [] if b"<|" in data else data.lower().split()
+            # Punctuation after a word is a word of its own, so that either is learnt once.
+            words = [] if b"<|" in data else _ENDS.sub(rb" \1", data.lower()).split()
             found.append(np.fromiter(map(self._places.__getitem__, words), np.int32, len(words)))
         if len(self._places) > known:
             self._learn(list(islice(self._places, known, None)))
@@ -74,9 +81,11 @@ class WordTokenizer:
     def _word(self, word: bytes) -> list[int]:
         """Ids of a lower-case word.  One of plain letters needs no clean-up and
         goes straight to the merges."""
-        if word.isalpha():
-            return [token.id for token in self._tokenizer.model.tokenize(word.decode())]
-        return self._plain(word)
+        if not word.isalpha():
+            text = word.decode()
+            if not (text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)):
+                return self._plain(word)
+        return [token.id for token in self._tokenizer.model.tokenize(word.decode("latin-1").translate(_SPELT))]
 
     def _learn(self, words: list[bytes]) -> None:
         """Add the ids of new words.  Letters and the punctuation after them are
