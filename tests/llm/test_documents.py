@@ -118,7 +118,7 @@ def test_every_passage_that_recurs_word_for_word_is_found(spark, sf001):
             owners.setdefault(hash(tuple(words[k : k + 50])), set()).add(doc_id)
     covered = {doc_id: set() for doc_id in texts}
     for row in passages.find_passages(docs).collect():
-        assert row.doc_id != row.other_id and row.end_word - row.first_word >= 45
+        assert row.doc_id != row.other_id and 0 <= row.first_word <= row.end_word - 45 and row.end_word <= len(texts[row.doc_id])
         covered[row.doc_id].update(range(row.first_word, row.end_word))
     recurring = 0
     for doc_id, words in texts.items():
