@@ -6,12 +6,11 @@ minwise tokens, and the token's value names the next node.  Similar documents
 mostly choose alike, so they end in the same node; nodes stop branching once
 they are small and are then compared exhaustively.
 
-Only links that join two components matter for the result.  A first round takes
-the strongest links that hold a node together (a spanning forest by estimated
-similarity); nodes that stay large, as those of many near copies do, are dealt at
-random into blocks for it.  A second round compares all documents of a node that
-are still in different components, a large node as many pairs of blocks.  Every
-link is confirmed on the full sets.
+Only links that join two components matter for the result.  In a first round, nodes
+that stay large, as those of many near copies do, are dealt at random into
+blocks.  A second round compares all documents of a node that are still in
+different components, a large node as many pairs of blocks.  Sketches part what is
+compared into pieces of likely links, and every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -20,11 +19,13 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from cinerank._shipping import ship_by_value
 from cinerank.llm.components import connected_components, stored
-from cinerank.llm.text import batched, mix, shingles, texts, word_hashes
+from cinerank.llm.text import batched, compressed, mix, shingles, texts, word_hashes
+from cinerank.operators.joins import checked_broadcast
 
 TREES = 12  # a pair at similarity 0.8 misses all of them about once in 100,000
 DEPTHS = 3  # nodes lie 2, 3 or 4 tokens deep
@@ -101,24 +102,35 @@ def _leaves(sketches: DataFrame) -> DataFrame:
         "node", F.xxhash64("node", F.pmod(F.xxhash64("doc_id", "node"), blocks)).alias("block"), "doc_id")
 
 
-def _likely_links(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sketches agree often enough, those of a spanning forest
-    of each block."""
-    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+def _likely_pieces(groups: DataFrame) -> DataFrame:
+    """(piece, doc_id, component) from (group, doc_id, component, sketch): the pieces
+    into which likely links between components part each group.  Trees find
+    the same pieces again and again; each is kept once."""
+    schema = pa.schema([("piece", pa.int64()), ("doc_id", pa.int64()), ("component", pa.int64())])
 
-    def compared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows():
-            for block in _groups(batches):
-                ids = block["doc_id"].to_numpy()
-                for a, b in _forest(_likeness(block["sketch"]), _LIKELY):
-                    yield min(ids[a], ids[b]), max(ids[a], ids[b])
+    def parted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _groups(batches):
+            parts = group["component"].to_numpy()
+            near = (_likeness(group["sketch"]) >= _LIKELY) & (parts[:, None] != parts)
+            linked = np.flatnonzero(near.any(1))
+            if len(linked):
+                ids, piece = group["doc_id"].to_numpy()[linked], _pieces(near[np.ix_(linked, linked)])
+                names = np.zeros(len(linked), np.uint64)
+                np.add.at(names, piece, mix(ids.astype(np.uint64)))  # the same for the same documents
+                yield pa.RecordBatch.from_arrays([pa.array(names[piece].view(np.int64)), pa.array(ids), pa.array(parts[linked])], schema=schema)
 
-        yield from batched(rows(), schema, 10_000)
+    return _by_first(groups).mapInArrow(parted, "piece long, doc_id long, component long").distinct()
 
-    return (
-        members.select("block", "doc_id", "sketch").repartition("block").sortWithinPartitions("block", "doc_id")
-        .mapInArrow(compared, "a long, b long").filter("a != b").distinct()
-    )
+
+def _pieces(near: np.ndarray) -> np.ndarray:
+    """The first member of the connected piece that each row of a symmetric matrix is in."""
+    piece = np.arange(len(near))
+    while True:
+        least = np.minimum(piece, np.where(near, piece, len(near)).min(1))
+        least = least[least]
+        if (least == piece).all():
+            return piece
+        piece = least
 
 
 def _cells(members: DataFrame) -> DataFrame:
@@ -141,39 +153,38 @@ def _cells(members: DataFrame) -> DataFrame:
     )
 
 
-def _missing_links(members: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """Confirmed links (a, b) between the components that the documents of one node
-    are in, as many as it takes to join them in each cell."""
-    cell_schema = pa.schema([("cell", pa.int64()), ("doc_id", pa.int64()), ("component", pa.int64())])
-    link_schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-
-    def likely(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cell in _groups(batches):
-            parts = cell["component"].to_numpy()
-            near = ((_likeness(cell["sketch"]) >= _LIKELY) & (parts[:, None] != parts)).any(1)
-            yield from cell.select([0, 1, 2]).filter(pa.array(near)).cast(cell_schema).to_batches()
+def _links(pieces: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Links (a, b) confirmed on the full shingle sets, as many as it takes to join
+    the components of each piece.  Texts travel compressed, at a quarter of
+    the size of their sets."""
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def linked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor()
+
         def rows():
-            for cell in _groups(batches):
-                ids, parts = cell["doc_id"].to_numpy(), cell["component"].to_numpy()
-                sets = [np.frombuffer(value.as_buffer(), np.uint64) for value in cell["members"]]
+            for piece in _groups(batches):
+                ids, parts = piece["doc_id"].to_numpy(), piece["component"].to_numpy()
+                sets = [shingle_set(unpack.decompress(data.as_buffer()), words) for data in piece["data"]]
                 sizes, both = np.array([len(members) for members in sets]), common_members(sets)
                 similar = 100 * both >= SIMILAR_PERCENT * (sizes[:, None] + sizes - both)
                 for a, b in _forest(np.where(parts[:, None] == parts, 2, similar), 1):
                     if parts[a] != parts[b]:
                         yield ids[a], ids[b]
 
-        yield from batched(rows(), link_schema, 10_000)
-
-    def by_cell(rows: DataFrame) -> DataFrame:
-        return rows.repartition("cell").sortWithinPartitions("cell", "doc_id")
+        yield from batched(rows(), schema, 10_000)
 
-    near = stored(by_cell(_cells(members)).mapInArrow(likely, "cell long, doc_id long, component long"), "near-documents")
-    return by_cell(near.join(_sets(docs, near.select("doc_id").distinct(), words), "doc_id").select("cell", "doc_id", "component", "members")).mapInArrow(
+    pieces = stored(pieces, "pieces")
+    named = docs.select("doc_id", "text").join(checked_broadcast(pieces.select("doc_id").distinct(), row_bytes=32), "doc_id", "left_semi")
+    return _by_first(pieces.join(compressed(named), "doc_id").select("piece", "doc_id", "component", "data")).mapInArrow(
         linked, "a long, b long").distinct()
 
 
+def _by_first(rows: DataFrame) -> DataFrame:
+    """Rows with one value in the first column beside each other."""
+    return rows.repartition(rows.columns[0]).sortWithinPartitions(rows.columns[0], "doc_id")
+
+
 def common_members(sets: list[np.ndarray]) -> np.ndarray:
     """How many members each two of the sets have in common; those of one set with
     itself are not counted in full."""
@@ -233,38 +244,6 @@ def _forest(likeness: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
         best[closer], source[closer] = likeness[k][closer], k
 
 
-def _sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(doc_id, members): the shingle sets of the documents named by `ids`."""
-    schema = pa.schema([("doc_id", pa.int64()), ("members", pa.binary())])
-
-    def members(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batched(((doc_id, shingle_set(data, words).tobytes()) for doc_id, data in texts(batches)), schema, 512)
-
-    named = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi")
-    return stored(named.mapInArrow(members, "doc_id long, members binary"), "shingle-sets")
-
-
-def _confirmed(links: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """The links whose full shingle sets are similar enough."""
-    links = stored(links, "candidate-links")
-    sets = _sets(docs, links.select(F.col("a").alias("doc_id")).union(links.select("b")).distinct(), words)
-
-    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(value.as_buffer(), np.uint64) for value in (x, y))
-                both = len(x) + len(y) - len(np.union1d(x, y))
-                keep.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return (
-        links.join(sets.select(F.col("doc_id").alias("a"), F.col("members").alias("x")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("members").alias("y")), "b")
-        .select("a", "b", "x", "y").mapInArrow(similar, "a long, b long")
-    )
-
-
 def find_groups(docs: DataFrame, words: int = 5) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row.
 
@@ -279,10 +258,11 @@ def find_groups(docs: DataFrame, words: int = 5) -> DataFrame:
         sketches.dropna(subset=["set_key"]).groupBy("set_key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")), "copies")
     firsts = sketches.join(copies.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropna(subset=["set_key"])
     members = stored(_leaves(firsts).join(firsts.select("doc_id", "sketch"), "doc_id"), "nodes")
-    links = stored(_confirmed(_likely_links(members), docs, words), "confirmed-links")
+    alone = members.select("block", "doc_id", F.col("doc_id").alias("component"), "sketch")
+    links = stored(_links(_likely_pieces(alone), docs, words), "confirmed-links")
     found = connected_components(links)
     labelled = members.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    found = stored(connected_components(links.union(_missing_links(labelled, docs, words))), "components")
+    found = stored(connected_components(links.union(_links(_likely_pieces(_cells(labelled)), docs, words))), "components")
     repeated = copies.filter("n > 1").select("set_key", "first")
     return (
         sketches.select("doc_id", "n_shingles", "set_key").join(repeated, "set_key", "left")
