@@ -6,8 +6,8 @@ characters.  The second gives each undecided block the label of its nearest
 decided neighbours; beyond the first and last block lies other content.
 What the markup itself names as something else (menus,
 page headers and footers, sidebars, forms, notices, adverts, comments) never
-becomes a block, unless it wraps most of the page's prose, and a page that marks
-its article up has no other content.
+becomes a block, unless it wraps most of the page's prose.  Where a page marks its
+article up, only the blocks in it are judged, and only links speak against them.
 """
 
 from __future__ import annotations
@@ -48,8 +48,9 @@ _OTHER_NAMES = frozenset("""ad ads adv advert advertisement advertising sponsor
     signup login search pagination pager comment comments disqus replies respond""".split())
 
 LONG, SHORT = 200, 70  # characters
-MANY_STOP_WORDS, FEW_STOP_WORDS = 0.30, 0.15
+MANY_STOP_WORDS, FEW_STOP_WORDS, HARDLY_A_STOP_WORD = 0.30, 0.15, 0.03
 MOSTLY_LINKS = 0.5
+_SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)]*\Z""")
 
 
 class Block(NamedTuple):
@@ -168,43 +169,60 @@ def blocks(page: str) -> list[Block]:
     return inside or [block for _, block in found]
 
 
-def classify(page: list[Block], marked_up: bool = False) -> list[bool]:
-    """Whether each block belongs to the main text."""
-    labels: list[bool | None] = []
-    for text, linked, heading in page:
-        words = text.lower().split()
-        stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
-        if linked > MOSTLY_LINKS * len(text):
-            labels.append(False if len(text) >= SHORT or not marked_up else None)
-        elif marked_up and not heading:
-            labels.append(True)
-        elif heading or len(text) < SHORT:
-            labels.append(None)
-        elif stops >= MANY_STOP_WORDS or (stops >= FEW_STOP_WORDS and len(text) >= LONG):
-            labels.append(True)
-        else:
-            labels.append(None if stops >= FEW_STOP_WORDS else False)
-    before, after = _nearest(labels), _nearest(labels[::-1])[::-1]
+def _first_pass(block: Block, article: bool) -> bool | None:
+    text, linked, heading = block
+    if linked > MOSTLY_LINKS * len(text):
+        return None if article and len(text) < SHORT else False
+    if heading:
+        return None
+    words = text.lower().split()
+    stops = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
+    if len(text) < SHORT:
+        return None
+    if stops >= MANY_STOP_WORDS or (stops >= FEW_STOP_WORDS and len(text) >= LONG):
+        return True
+    return None if article or stops >= HARDLY_A_STOP_WORD or _SENTENCE_END.search(text) else False
+
+
+def classify(page: list[Block], article: bool = False) -> list[bool]:
+    """Whether each block belongs to the main text.  An undecided heading goes with
+    what follows it.  Any other undecided block takes the label of the nearest decided
+    one, and of two equally near ones a sentence takes the better.  Beyond the ends of
+    an `article` lies nothing; those of a page count as other content for blocks that
+    are no sentence, such as a line of rights.  A short line of links belongs to the
+    main text if the nearest decided blocks on both sides do."""
+    first = [_first_pass(block, article) for block in page]
+    before, after = _nearest(first), _nearest(first[::-1])[::-1]
     kept = []
-    for block, label, left, right in zip(page, labels, before, after):
-        if label is None:  # a heading goes with what follows it
-            label = bool(right) if block.heading else bool(left) and bool(right)
+    for k, (block, label) in enumerate(zip(page, first)):
+        if len(block.text) < SHORT and block.linked > MOSTLY_LINKS * len(block.text):
+            label = before[k][0] is True and after[k][0] is True
+        elif label is None and not block.heading:
+            sentence = _SENTENCE_END.search(block.text) is not None
+            sides = [(gap, bool(side)) for side, gap in (before[k], after[k]) if side is not None or not (sentence or article)]
+            nearest = [side for gap, side in sides if gap == min(sides)[0]] or [True]
+            label = any(nearest) if sentence else all(nearest)
         kept.append(label)
+    follows = article
+    for k in reversed(range(len(page))):
+        follows = kept[k] = follows if kept[k] is None else kept[k]
     return kept if any(kept) else [linked <= MOSTLY_LINKS * len(text) for text, linked, _ in page]
 
 
-def _nearest(labels: list[bool | None]) -> list[bool | None]:
-    last, found = None, []
+def _nearest(labels: list[bool | None]) -> list[tuple[bool | None, int]]:
+    """The last decided label before each block and how many blocks away it is;
+    None and the distance to the page's end if there is none."""
+    last, gap, found = None, 1, []
     for label in labels:
-        found.append(last)
-        last = last if label is None else label
+        found.append((last, gap))
+        last, gap = (last, gap + 1) if label is None else (label, 1)
     return found
 
 
 def main_text(page: str) -> str:
     found = blocks(page)
-    marked_up = re.search(r"<(article|main)\b", page, re.I) is not None
-    return " ".join(block.text for block, kept in zip(found, classify(found, marked_up)) if kept)
+    article = re.search(r"<(article|main)\b", page, re.I) is not None
+    return " ".join(block.text for block, kept in zip(found, classify(found, article)) if kept)
 
 
 def extract(pages: DataFrame) -> DataFrame:

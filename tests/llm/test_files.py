@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pytest
@@ -118,6 +119,20 @@ def test_main_text_inside_elements_named_as_something_else():  # made-up pages
         assert main_text.main_text(f"<html><body>{page}</body></html>") == text, page
 
 
+def test_passes_find_the_article_without_its_markup(spark, data_root):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/pages.parquet").select("html").dropna().collect()
+    texts = [(main_text.main_text(html), main_text.main_text(re.sub(r"(</?)article\b", r"\1div", html))) for html, in pages]
+    assert sum(marked == plain for marked, plain in texts) >= 0.98 * len(texts) > 0
+
+
+def test_undecided_blocks_follow_their_neighbours():  # a made-up page
+    prose = "<p>This is the story of a man who was at the sea with all of his friends, and of what they had to do there.</p>"
+    menu = "<div><a href='/a'>Sea</a></div><div><a href='/b'>Ships</a></div><div>Tools</div><div><a href='/c'>Harbours</a></div>"
+    page = f"{menu}<h2>At sea</h2>{prose}<div>Wind rose.</div><div><a href='/map'>Map</a></div>{prose}<div>It calmed.</div>{menu}<h2>More</h2><div>Acme 2020</div>"
+    text = prose[3:-4]
+    assert main_text.main_text(page) == f"At sea {text} Wind rose. Map {text} It calmed."
+
+
 def test_main_text_of_null_pages(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "<p>a", "x")], "page_id long, url string, html string, text string")
     assert sorted(row.text for row in main_text.extract(pages).collect()) == ["", "a"]
