@@ -138,6 +138,18 @@ def test_benchmark_questions(spark, docs):
     assert decontaminate.find_leaks(docs, items).count() == decontaminate.find_leaks(rows.limit(0), items).count() == 0
 
 
+def test_names_that_begin_sentences(spark):
+    question = "{0} has {2} apples. {1} has {3} apples. {0} gives {1} one apple. Who has more apples now, {0} or {1}?"  # made up
+    texts = [
+        question.format("Anna", "Tom", 12, 5), question.format("Maria", "Paul", 31, 7), "Now: " + question.format("Eve", "Ida", 8, 9),
+        "Maria has 31 apples. Paul has 7 apples. Paul gives Maria one apple. Who has more apples now, Eve or Paul?",
+        question.format("Anna", "Tom", 12, 5).lower(), "The farm has many apples. Nobody has counted all of the apples there.",
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, texts[0])], "item_id long, text string")
+    assert sorted(row.doc_id for row in decontaminate.find_leaks(rows, items).collect()) == [0, 1, 2]
+
+
 def test_short_benchmark_questions(spark):
     texts = ["We asked What is the capital of France? Nobody knew.", "What is the capital of Spain", "The capital of France is large.", "Why?", "", None]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
