@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank import config
-from cinerank.operators import cleaning, enrich, history, ranking, recommend, sampling, scoring, similar, training
+from cinerank.operators import cleaning, enrich, history, popularity, ranking, recommend, sampling, scoring, similar, training
 from cinerank.operators import requests as req
 from cinerank.plans import releases, serving
 from cinerank.plans import training as train_plans
@@ -390,6 +390,22 @@ def genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.genre_report(cleaning.latest_votes(clean), _catalog(spark, tables_dir))
 
 
+def monthly_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's ten most voted-on movies, with their ranks of the month before."""
+    return popularity.monthly_charts(cleaning.valid_rows(_raw(spark, tables_dir)), _catalog(spark, tables_dir))
+
+
+def answer_unknown_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Widely liked movies for valid requests of users the saved model does not know."""
+    raw = _raw(spark, tables_dir)
+    known = read_named(spark, tables_dir, "model_user_factors").select(F.col("id").alias("user_id"))
+    unknown = (req.validate_requests(_requests(spark, tables_dir)).where("is_valid")
+               .withColumn("user_id", F.col("user_id").cast("bigint")).join(known, "user_id", "left_anti"))
+    votes = cleaning.latest_votes(cleaning.to_clean_layout(cleaning.valid_rows(raw)))
+    return popularity.answer_with_liked_movies(
+        unknown, popularity.liked_most(votes, _catalog(spark, tables_dir)), history.seen_rows(raw))
+
+
 def recommend_unseen_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The unseen lists of requested users with poster, vote and synopsis."""
     return enrich.attach_details(recommend_unseen(spark, tables_dir), _details(spark, tables_dir))
