@@ -390,6 +390,15 @@ def genre_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.genre_report(cleaning.latest_votes(clean), _catalog(spark, tables_dir))
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The unseen lists of requested users, each movie with the one they liked that is most like it."""
+    votes = cleaning.latest_votes(cleaning.to_clean_layout(cleaning.valid_rows(_raw(spark, tables_dir))))
+    liked = ranking.liked_movies(votes).select(F.col("user_id").cast("bigint").alias("user_id"), F.col("movie_id").cast("bigint").alias("movie_id"))
+    lists = write_table(recommend_unseen(spark, tables_dir), workspace.fresh_dir(spark, "explained-lists"))
+    movies = read_named(spark, tables_dir, "model_item_factors").select(F.col("id").alias("movie_id"), "features")
+    return similar.explain_lists(lists, liked, movies, _catalog(spark, tables_dir))
+
+
 def monthly_charts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each month's ten most voted-on movies, with their ranks of the month before."""
     return popularity.monthly_charts(cleaning.valid_rows(_raw(spark, tables_dir)), _catalog(spark, tables_dir))
