@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
+from cinerank.operators import topk
 from cinerank.operators.topk import top_k
 
 
@@ -74,3 +75,27 @@ def test_random_layouts_match_brute_force(spark, n_users, n_movies, k, block, se
     edf = spark.createDataFrame(sorted(exclude) or [(0, 0)], "user_id bigint, movie_id bigint")
     res = top_k(udf, mdf, k, exclude=edf, user_block=block, movie_block=block + 1)
     assert got(res) == {u: v for u, v in brute(users, movies, k, exclude).items() if v}
+
+
+def test_movies_too_short_to_matter_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(5)
+    users = rng.normal(size=(300, 4)).astype(np.float32)
+    movies = rng.normal(size=(20_000, 4)).astype(np.float32)
+    movies[50:] /= 100
+    ids = rng.permutation(len(movies))
+    excluded = (np.repeat(np.arange(300), 20), rng.integers(0, 30, 6000))
+    scored, matmul = [], np.matmul
+
+    def counted(a, b, **kwargs):
+        scored.append(len(a) * b.shape[1])
+        return matmul(a, b, **kwargs)
+
+    monkeypatch.setattr(topk.np, "matmul", counted)
+    row, col, score, rank = topk.best_movies(users, np.full(300, 5), movies, ids, excluded)
+    exact = (users.astype(np.float64) @ movies.T.astype(np.float64)).astype(np.float32)
+    exact[excluded] = -np.inf
+    for user in range(300):
+        best = np.lexsort((ids, -exact[user]))[:5]
+        assert col[row == user].tolist() == best.tolist()
+        assert rank[row == user].tolist() == [1, 2, 3, 4, 5]
+    assert sum(scored) < exact.size / 4
