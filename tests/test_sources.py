@@ -1,5 +1,7 @@
 """Reading text sources with declared schemas, and small table builders."""
 
+import time
+
 import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from cinerank.operators import recommend
 from cinerank.operators.requests import user_table
 from cinerank.plans.models import ModelLocation
 from cinerank.sources import model_store
-from cinerank.sources.tables import read_catalog, read_ratings
+from cinerank.sources.tables import read_catalog, read_ratings, write_table
 from tests import golden
 
 
@@ -73,3 +75,17 @@ def test_flatten_native_lists(spark, scratch):
     flat = recommend.flatten(nested, item="movie_id", score="rating")
     got = sorted((r.user_id, r.rank, r.movie_id, r.score) for r in flat.collect())
     assert got == [(1, 1, 60, 7.0), (1, 2, 10, 4.0), (2, 1, 60, 7.0), (2, 2, 10, 4.5)]
+
+
+def test_stored_tables_leave_no_shuffle_files(spark, scratch):
+    def stored():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n").count("shuffle_")
+
+    rows = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    option, before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled"), stored()
+    write_table(rows, f"{scratch}/counts")
+    end = time.monotonic() + 20
+    while stored() > before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert stored() <= before
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == option
