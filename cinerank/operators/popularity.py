@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from cinerank.operators import ranking
+from cinerank.operators import cleaning, ranking
 
 
 def monthly_charts(valid: DataFrame, catalog: DataFrame, n: int = 10) -> DataFrame:
@@ -16,9 +16,10 @@ def monthly_charts(valid: DataFrame, catalog: DataFrame, n: int = 10) -> DataFra
     """
     cast_at = F.timestamp_seconds("rated_epoch")
     day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("rated_epoch") / 86400).cast("int"))
+    votes = (valid.where((F.col("rated_epoch") > 0) & (cast_at <= F.col("ingested_at")))
+             .select(F.trunc(day, "month").alias("month"), "movie_id", "user_id"))
     voters = (
-        valid.where((F.col("rated_epoch") > 0) & (cast_at <= F.col("ingested_at")))
-        .select(F.trunc(day, "month").alias("month"), "movie_id", "user_id").distinct()
+        cleaning.distinct_votes(votes)
         .groupBy("month", "movie_id").agg(F.count("*").alias("n_users"))
         .join(catalog.select("movie_id", "title"), "movie_id")
     )

@@ -6,7 +6,7 @@ import pytest
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
-from cinerank.operators import recommend
+from cinerank.operators import cleaning, recommend
 from cinerank.operators.requests import user_table
 from cinerank.plans.models import ModelLocation
 from cinerank.sources import model_store
@@ -89,3 +89,12 @@ def test_stored_tables_leave_no_shuffle_files(spark, scratch):
         time.sleep(0.1)
     assert stored() <= before
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == option
+
+
+def test_repeats_are_looked_for_where_equal_rows_meet(spark):
+    raw = spark.range(20).selectExpr("id % 5 + 1 AS user_id", "id % 5 + 9 AS movie_id", "id % 5 / 2 + 1 AS rating",
+                                     "id % 5 * 7 AS rated_epoch", "timestamp_seconds(id % 5) AS ingested_at")
+    clean = cleaning.clean_ratings(raw)
+    plan = clean._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert clean.count() == 5
