@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cinerank.config import MAX_ID
 from cinerank.functions.ratings import epoch_to_timestamp, is_valid, rejection_reason
+from cinerank.operators.cleaning import distinct_votes
 from cinerank.sources import csv_files
 from cinerank.sources.schemas import CATALOG, RAW_RATINGS
 from cinerank.sources.tables import write_table
@@ -36,6 +37,6 @@ def import_ratings(spark: SparkSession, source: str, table: str, rejected: str)
     ids = F.col("user_id"), F.col("movie_id"), F.col("rating")
     valid = F.coalesce(is_valid(*ids), F.lit(False))
     write_table(rows.where(~valid).select("source.*", rejection_reason(*ids).alias("reason")), rejected)
-    return write_table(
+    return write_table(distinct_votes(
         rows.where(valid).select(F.col("user_id").cast("int").alias("user_id"), F.col("movie_id").cast("int").alias("movie_id"),
-                                 "rating", epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at")).distinct(), table)
+                                 "rating", epoch_to_timestamp(F.col("rated_epoch")).alias("rated_at"))), table)

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from cinerank.plans import imports
+from cinerank.sources import csv_files
 from cinerank.sources.tables import read_catalog
 
 
@@ -50,3 +51,17 @@ def test_ratings_are_validated_and_the_rest_set_aside(spark, tmp_path):
     rejected = spark.read.parquet(str(tmp_path / "rejected")).select("userId", "movieId", "rating", "timestamp", "reason")
     assert sorted(map(tuple, rejected.collect()), key=str) == sorted([
         ("1", "10", "9", "60", "rating"), ("1", "10", None, "60", "rating"), ("1.5", "10", "4", "60", "user_id"), ("2", None, "4", "60", "movie_id")], key=str)
+
+
+def test_headers_are_found_without_sorting_lines(spark, scratch):
+    for name, header in (("a", "movieId,title"), ("b", "title,movieId")):
+        with open(f"{scratch}/{name}.csv", "w") as file:
+            file.write("\n".join([header, *("1,x" for _ in range(30_000))]))
+    group = "headers"
+    spark.sparkContext.setJobGroup(group, "reading headers")
+    found = csv_files.headers(spark, scratch)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert {header: len(files) for header, files in found.items()} == {"movieId,title": 1, "title,movieId": 1}
+    stages = [stage for job in jobs for stage in spark.sparkContext.statusTracker().getJobInfo(job).stageIds]
+    assert len(stages) == 1  # nothing is grouped
