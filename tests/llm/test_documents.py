@@ -109,6 +109,15 @@ def test_shared_passage_with_a_phrase_that_stands_elsewhere_too(spark):
         assert found(passage, [*passage[:30], *rest, *passage[30:]], other_id) == []
 
 
+def test_passages_with_one_changed_word_are_all_found(spark):
+    texts = []
+    for k in range(150):
+        passage, changed = prose(1000 + k, 50).split(), k % 46 + 2
+        texts += [[*prose(2000 + k, k % 7).split(), *passage], [*passage[:changed], "zz", *passage[changed + 1 :], *prose(3000 + k, k % 5).split()]]
+    docs = spark.createDataFrame([(k, " ".join(words)) for k, words in enumerate(texts)], "doc_id long, text string")
+    assert {(row.doc_id, row.other_id) for row in passages.find_passages(docs).collect()} == {(k, k ^ 1) for k in range(300)}
+
+
 def test_every_passage_that_recurs_word_for_word_is_found(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     texts = {row.doc_id: (row.text or "").encode().split() for row in docs.collect()}
