@@ -99,3 +99,32 @@ def test_movies_too_short_to_matter_are_not_scored(monkeypatch):
         assert col[row == user].tolist() == best.tolist()
         assert rank[row == user].tolist() == [1, 2, 3, 4, 5]
     assert sum(scored) < exact.size / 4
+
+
+def test_movies_of_other_directions_are_not_scored(monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(40, 8))
+    users, movies = (centres[rng.integers(0, 40, n)] + rng.normal(size=(n, 8)) / 50 for n in (200, 20_000))
+    users, movies = (each.astype(np.float32) / np.linalg.norm(each, axis=1)[:, None].astype(np.float32) for each in (users, movies))
+    movies[1000:1500] = movies[0]  # many equal scores
+    ids = rng.permutation(len(movies))
+    scored, matmul = [], np.matmul
+
+    def counted(a, b, **kwargs):
+        scored.append(len(a) * b.shape[1])
+        return matmul(a, b, **kwargs)
+
+    monkeypatch.setattr(topk.np, "matmul", counted)
+    row, col, _, _ = topk.best_movies(users, np.full(200, 5), movies, ids, (np.zeros(0, np.int64), np.zeros(0, np.int64)))
+    exact = (users.astype(np.float64) @ movies.T.astype(np.float64)).astype(np.float32)
+    for user in range(200):
+        assert col[row == user].tolist() == np.lexsort((ids, -exact[user]))[:5].tolist()
+    assert sum(scored) < exact.size / 4
+
+
+def test_every_task_ranks_one_group(spark):
+    users = spark.range(400).selectExpr("id AS user_id", "array(float(id), 1f) AS features")
+    movies = spark.range(50).selectExpr("id AS movie_id", "array(1f, float(id)) AS features")
+    groups = 2 * spark.sparkContext.defaultParallelism
+    tasks = top_k(users, movies, 3).rdd.glom().map(len).collect()
+    assert len(tasks) == groups and min(tasks) > 0
