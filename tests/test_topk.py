@@ -1,6 +1,9 @@
 """The blocked top-k equals a brute-force ranking, whatever the block layout."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 
@@ -128,3 +131,25 @@ def test_every_task_ranks_one_group(spark):
     groups = 2 * spark.sparkContext.defaultParallelism
     tasks = top_k(users, movies, 3).rdd.glom().map(len).collect()
     assert len(tasks) == groups and min(tasks) > 0
+
+
+def test_rated_movies_take_little_memory():
+    """Groups hold millions of excluded pairs, so few bytes may be spent on each."""
+    users, movies, each = 10_000, 2_000, 200
+    ids, vectors = np.arange(users), pa.array([[1.0, 2.0]], pa.list_(pa.float32()))
+    seen = pa.array([np.arange(each)], pa.list_(pa.int64()))
+
+    def rows(kind, n, features=None, k=None, seen=None):
+        return pa.table({
+            "kind": pa.array(np.full(n, kind, np.int8)), "a": ids[:n],
+            "features": vectors.take(pa.array(np.zeros(n, np.int64))) if features else pa.nulls(n, vectors.type),
+            "k": pa.array(np.full(n, k, np.int32)) if k else pa.nulls(n, pa.int32()),
+            "seen": seen.take(pa.array(np.zeros(n, np.int64))) if seen else pa.nulls(n, pa.list_(pa.int64()))})
+
+    table = pa.concat_tables([rows(0, users, True, 1), rows(1, movies, True), rows(2, users, seen=seen)])
+    tracemalloc.start()
+    best = topk._rank_block(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert best["movie_id"].to_pylist() == [each] * users
+    assert peak < 50 * users * each
