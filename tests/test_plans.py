@@ -2,6 +2,7 @@
 
 import pytest
 
+from cinerank.operators import history
 from cinerank.plans import jobs
 
 
@@ -41,3 +42,11 @@ def test_broadcast_only_under_the_counted_limit(spark):
 
     assert hinted(checked_broadcast(side, row_bytes=10, limit=1000))
     assert not hinted(checked_broadcast(side, row_bytes=10, limit=999))
+
+
+def test_votes_are_not_dealt_out_by_user_to_pick_a_few_users(spark):
+    """All votes of a very busy account would then meet in one task."""
+    votes = spark.range(1000).selectExpr("id % 2 AS user_id", "id AS movie_id")
+    picked = history.user_history(votes, spark.createDataFrame([(1,)], "user_id bigint"))
+    assert "Exchange hashpartitioning(user_id" not in plan(picked)
+    assert picked.count() == 500
